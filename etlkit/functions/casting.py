@@ -31,10 +31,10 @@ def _trimmed(col: Column | str) -> Column:
 def lenient_int(col: Column | str) -> Column:
     """Text to int: plain decimal text, truncated toward zero, in the int range; else NULL."""
     t = _trimmed(col)
-    as_dec = F.try_cast(t, "decimal(38,6)")
-    whole = F.when(as_dec.isNotNull(), F.try_cast(as_dec, "bigint"))
+    as_dec = t.try_cast("decimal(38,6)")
+    whole = F.when(as_dec.isNotNull(), as_dec.try_cast("bigint"))
     # Digits beyond decimal(38,6) fall back to double, which is then out of range anyway.
-    whole = F.coalesce(whole, F.try_cast(F.try_cast(t, "double"), "bigint"))
+    whole = F.coalesce(whole, t.try_cast("double").try_cast("bigint"))
     in_range = whole.between(F.lit(INT_MIN), F.lit(INT_MAX))
     return F.when(t.rlike(PLAIN_DECIMAL) & in_range, whole.cast("int"))
 
@@ -42,22 +42,22 @@ def lenient_int(col: Column | str) -> Column:
 def lenient_float(col: Column | str) -> Column:
     """Text to float: plain decimal text, else NULL."""
     t = _trimmed(col)
-    return F.when(t.rlike(PLAIN_DECIMAL), F.try_cast(t, "float"))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("float"))
 
 
 def accepts_int(col: Column | str) -> Column:
     t = _trimmed(col)
-    return t.rlike(PLAIN_INTEGER) & F.try_cast(t, "int").isNotNull()
+    return t.rlike(PLAIN_INTEGER) & t.try_cast("int").isNotNull()
 
 
 def accepts_bigint(col: Column | str) -> Column:
     t = _trimmed(col)
-    return t.rlike(PLAIN_INTEGER) & F.try_cast(t, "bigint").isNotNull()
+    return t.rlike(PLAIN_INTEGER) & t.try_cast("bigint").isNotNull()
 
 
 def accepts_double(col: Column | str) -> Column:
     t = _trimmed(col)
-    return t.rlike(DECIMAL_WITH_EXPONENT) & F.try_cast(t, "double").isNotNull()
+    return t.rlike(DECIMAL_WITH_EXPONENT) & t.try_cast("double").isNotNull()
 
 
 def accepts_timestamp(col: Column | str) -> Column:

@@ -55,5 +55,5 @@ def compact_number(col: Column | str, decimals: int = 2, null_text: str = "n/a")
 
 def threshold_class(col: Column | str, threshold: int, above: str, below: str) -> Column:
     """Truncate toward zero to a whole number; ``above`` if >= threshold, else ``below``."""
-    whole = F.try_cast(_c(col), "bigint")
+    whole = _c(col).try_cast("bigint")
     return F.when(whole >= F.lit(threshold), F.lit(above)).when(whole.isNotNull(), F.lit(below))

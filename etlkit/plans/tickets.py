@@ -314,3 +314,40 @@ __all__ = [
     "status_snapshot_monthly", "ticket_group_handoffs", "ticket_resolution_hours",
     "ticket_reopen_counts", "distinct_tickets_per_group_approx", "ticket_history_job",
 ]
+
+
+# --- database round trips -------------------------------------------------------------
+
+# Declared column types of the stored change log; comments can be long, so CLOB.
+TICKET_LOG_SQL_TYPES = {"objectid": "BIGINT", "restime": "BIGINT", "fieldname": "VARCHAR(255)",
+                        "fieldvalue": "CLOB"}
+TICKET_LOG_TABLE = "TICKET_CHANGES"
+
+
+def store_log(spark: SparkSession, log: DataFrame, url: str, table: str = TICKET_LOG_TABLE
+              ) -> None:
+    """Replace the database table ``table`` with every row of the change log."""
+    from etlkit.sources.jdbc import typed_reload
+    typed_reload(spark, log, url, table, TICKET_LOG_SQL_TYPES)
+
+
+def ticket_log_db_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None,
+                            table: str = TICKET_LOG_TABLE, partitions: int = 8) -> DataFrame:
+    """Store the raw log in a database table and read it back in parallel ranges of objectid."""
+    from etlkit.sources.jdbc import embedded_url, jdbc_table_scan
+    url = url or embedded_url("etlkit")
+    store_log(spark, _log(spark, tables_dir), url, table)
+    back = jdbc_table_scan(spark, url, table, "objectid", partitions)
+    return back.select("objectid", "restime", "fieldname", "fieldvalue")
+
+
+def ticket_changes_per_field_db(spark: SparkSession, tables_dir: str, url: str | None = None,
+                                table: str = TICKET_LOG_TABLE) -> DataFrame:
+    """Change and ticket counts per stored field name, aggregated by the database itself."""
+    from etlkit.sources.jdbc import embedded_url, jdbc_query_scan
+    url = url or embedded_url("etlkit")
+    store_log(spark, _log(spark, tables_dir), url, table)
+    sql = ('SELECT "fieldname", COUNT(*) AS "changes", COUNT(DISTINCT "objectid") AS "tickets" '
+           f'FROM {table} GROUP BY "fieldname"')
+    res = jdbc_query_scan(spark, url, sql)
+    return res.select("fieldname", F.col("changes").cast("bigint"), F.col("tickets").cast("bigint"))

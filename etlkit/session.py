@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; pass an explicit output folder "
-            "or configure a shared checkpoint folder for the session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; pass an explicit output folder "
+                "or configure a shared checkpoint folder for the cluster")
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is visible to all of its tasks.
+        path = tempfile.mkdtemp(prefix="etlkit-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
