@@ -283,3 +283,41 @@ def readings_db_append(spark: SparkSession, tables_dir: str, url: str | None = N
             else:
                 spark.conf.set(k, v)
     return jdbc_table_scan(spark, url, table, "response_id").select(*READING_COLUMNS)
+
+
+# --- fetching -------------------------------------------------------------------------
+
+PROVIDERS = [CELSIUS_PROVIDER, KELVIN_PROVIDER]
+
+
+def fetch_responses(locations: DataFrame, fetchers: dict, partitions: int | None = None
+                    ) -> DataFrame:
+    """Request current weather for every location from every provider in ``fetchers``.
+
+    ``fetchers`` maps a provider name to a function of the request row (city,
+    lat, lon, service) returning (status, body). Returns one row per request
+    with city, service, status, raw body and the time it was received.
+    """
+    from etlkit.sources.http import http_fetch
+    services = F.explode(F.array(*[F.lit(s) for s in fetchers]))
+    reqs = locations.select("city", "lat", "lon", services.alias("service"))
+
+    def dispatch(row: dict):
+        return fetchers[row["service"]](row)
+
+    return http_fetch(reqs, dispatch, partitions).select(
+        "city", "service", "status", "body", "fetched_at")
+
+
+def weather_fetch_job(spark: SparkSession, tables_dir: str, fetchers: dict,
+                      out_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Fetch both providers for every city of ``weather_cities`` and store the raw responses.
+
+    Each run writes its own folder, so responses are stored before any
+    parsing and earlier runs are kept. Returns this run's stored responses.
+    """
+    from etlkit.session import run_dir
+    target = run_dir(spark, "weather_fetch_job", out_dir)
+    cities = read_table(spark, tables_dir, "weather_cities")
+    fetch_responses(cities, fetchers, partitions).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
