@@ -20,7 +20,7 @@ BLOCK = "__block"
 
 def time_block(time_col: Column, block_seconds: int) -> Column:
     """Coarse time bucket used to split one entity's rows across tasks."""
-    return F.floor(time_col / F.lit(block_seconds)).cast("bigint")
+    return F.coalesce(F.floor(time_col / F.lit(block_seconds)).cast("bigint"), F.lit(0))
 
 
 def filter_fields(df: DataFrame, field_col: str, fields: Sequence[str]) -> DataFrame:
@@ -44,7 +44,8 @@ def pivot_changes(log: DataFrame, entity: str, time: str, field: str, value: str
     later window of the same key reuse that partitioning.
     """
     lowered = F.lower(F.col(field))
-    src = filter_fields(log, field, list(fields)).select(
+    src = filter_fields(log.filter(F.col(entity).isNotNull() & F.col(time).isNotNull()),
+                        field, list(fields)).select(
         F.col(entity), F.col(time), lowered.alias("__f"), F.col(value).alias("__v"))
     src = src.withColumn(BLOCK, time_block(F.col(time), block_seconds))
     src = src.repartition(F.col(entity), F.col(BLOCK))
