@@ -4,7 +4,7 @@ Each ``sql/<name>.sql`` file computes the result of the job of the same name
 directly over the input tables, registered as views under their table
 names. The files exist to test the Spark plans against an independent,
 straightforward formulation. Shared row sets are written once and inlined
-where a file names them in braces, e.g. ``{ticket_timeline_rows}``.
+where a file names them in braces, e.g. ``{shared_ticket_timeline}``.
 """
 
 from __future__ import annotations
@@ -35,4 +35,4 @@ def available() -> list[str]:
     """Names of all reference queries (shared row sets excluded)."""
     root = resources.files("etlkit.plans").joinpath("sql")
     names = sorted(p.name[:-4] for p in root.iterdir() if p.name.endswith(".sql"))
-    return [n for n in names if not n.endswith("_rows")]
+    return [n for n in names if not n.startswith("shared_")]

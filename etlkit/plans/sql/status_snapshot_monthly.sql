@@ -1,5 +1,5 @@
 -- Tickets per status at the start of every month.
-WITH tl AS ({ticket_timeline_rows}),
+WITH tl AS ({shared_ticket_timeline}),
 b AS (SELECT min(status_time) AS lo, max(status_time) AS hi FROM tl),
 m AS (SELECT unnest(generate_series(date_trunc('month', lo) + INTERVAL 1 MONTH,
                                     date_trunc('month', hi) + INTERVAL 1 MONTH,

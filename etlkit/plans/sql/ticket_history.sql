@@ -6,7 +6,7 @@ WITH lab AS (
                      WHEN 'В работе' THEN 'ВР' WHEN 'Решен' THEN 'Р'
                      WHEN 'Исследование ситуации' THEN 'ИС' WHEN 'Закрыт' THEN 'ЗТ'
                      ELSE status END || ' | ' || group_name AS label
-  FROM ({ticket_timeline_rows}) tl)
+  FROM ({shared_ticket_timeline}) tl)
 SELECT ticket_id,
        string_agg(label, ' || ' ORDER BY restime, raw_status NULLS FIRST,
                   raw_group_name NULLS FIRST) AS history

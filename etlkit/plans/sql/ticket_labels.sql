@@ -5,7 +5,7 @@ WITH lab AS (
                      WHEN 'В работе' THEN 'ВР' WHEN 'Решен' THEN 'Р'
                      WHEN 'Исследование ситуации' THEN 'ИС' WHEN 'Закрыт' THEN 'ЗТ'
                      ELSE status END AS status
-  FROM ({ticket_timeline_rows}) tl)
+  FROM ({shared_ticket_timeline}) tl)
 SELECT ticket_id, status_time, group_name, status,
        status_time || ' | ' || status || ' | ' || group_name AS label
 FROM lab

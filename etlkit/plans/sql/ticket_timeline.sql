@@ -1,3 +1,3 @@
 -- Status, group, hours to the next change and assignment flag at every change.
 SELECT ticket_id, status_time, duration_h, status, group_name, assigned
-FROM ({ticket_timeline_rows}) tl
+FROM ({shared_ticket_timeline}) tl

@@ -165,12 +165,14 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def weather_latest_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
-    """Merge all valid readings into the stored current-conditions table; return it.
+    """Merge all valid readings into a current-conditions table; return it.
 
-    The table is read, merged with the new readings and written as a new
-    version, so readers never see a key twice.
+    ``out_dir`` names the table to update; without it a new, empty table is
+    started for this run. The table is read, merged with the new readings and
+    written as a new version, so readers never see a key twice.
     """
-    base = job_dir(spark, "weather_latest_merge", out_dir)
+    from etlkit.session import run_dir
+    base = out_dir or run_dir(spark, "weather_latest_merge")
     updates = readings_of(_responses(spark, tables_dir)).filter(F.col("temperature").isNotNull())
     versions = os.path.join(base, "versions")
     current = _latest_version(spark, versions)
