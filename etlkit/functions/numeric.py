@@ -47,7 +47,7 @@ def range_bucket(col: Column | str, edges: Sequence[float], labels: Sequence[str
 def compact_number(col: Column | str, decimals: int = 2, null_text: str = "n/a") -> Column:
     """Print a number with at most ``decimals`` places and no trailing zeros or point."""
     c = _c(col).cast("double") + F.lit(0.0)
-    text = F.format_string(f"%.{decimals}f", c)
+    text = F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", c))
     text = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     text = F.when(text == F.lit("-0"), F.lit("0")).otherwise(text)
     return F.coalesce(text, F.lit(null_text))
