@@ -9,17 +9,28 @@ spaces are kept both ways. Fields may span lines, so files are read whole
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
            "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
 
 
+# Spark turns a field into NULL when it equals the NULL text, which is the empty
+# string; quoted empty fields are therefore read as this marker and mapped back.
+_EMPTY_MARKER = "\u0001etlkit-empty-field\u0001"
+
+
 def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
              multi_line: bool = True) -> DataFrame:
-    """Read delimited files with every column as string, named by the header row."""
-    return spark.read.options(**_COMMON).csv(
+    """Read delimited files with every column as string, named by the header row.
+
+    An unquoted empty field is NULL; a quoted empty field is the empty string.
+    """
+    raw = spark.read.options(**_COMMON).csv(
         path, sep=sep, header=header, inferSchema=False, multiLine=multi_line,
-        nullValue=None, emptyValue="", mode="FAILFAST")
+        emptyValue=_EMPTY_MARKER, mode="FAILFAST")
+    return raw.select(*[F.when(F.col(f"`{c}`") == F.lit(_EMPTY_MARKER), F.lit(""))
+                        .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
 def csv_write(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
