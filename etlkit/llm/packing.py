@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -17,26 +18,39 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, loss_tokens lo
           "sequence_id long, offset long, token_ids binary")
 
 
+#: Where lower case or a space before a comma or full stop could change a text's ids: punctuation in
+#: runs, special tokens, and letters whose lower case depends on their neighbours.
+DELICATE = re.compile("(?:[^\\w \n]|_)[.,]|<\\||[\u0130-\U0010ffff]")
+
+
 @cache
 def word_encoder(tokenizer_file: str) -> WordCache:
-    """Ids of space-free words as little-endian 32-bit integers.
-
-    The tokenizer drops white space before it merges, so a text's ids are those of its words.
-    """
+    """Ids of space-free words as little-endian 32-bit integers."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordCache(encode)
+    return WordCache(encode, most=600_000)
+
+
+def split_words(text: str) -> list[str]:
+    """Cut a text at spaces. The tokenizer drops white space before it merges, so ids don't change.
+
+    Merging new words is the slow part. So case and a comma or full stop at a word's end, which the
+    tokenizer would take off itself, are taken off first where that is safe.
+    """
+    if not DELICATE.search(text):
+        text = f"{text} ".lower().replace("\n", " ").replace(". ", " . ").replace(", ", " , ")
+    return text.split(" ")
 
 
 def encode_texts(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
     """Token ids of each text, four bytes each."""
     words = word_encoder(tokenizer_file)
     for part in text_chunks(texts):
-        split = [text.split(" ") for text in texts[part]]
+        split = [split_words(text) for text in texts[part]]
         words.learn(set().union(*split))
         for each in split:
             yield b"".join(map(words.__getitem__, each))

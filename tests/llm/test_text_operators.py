@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from etlkit.llm import language_id, lattice_model, packing, personal_data, token_counts
 
 #: Made-up texts: empty, NULL, blank, repeated, long, with odd white space and special tokens.
-TEXTS = [None, "", " ", "Hello  wörld, it's a test.\n", "a b", "a b", "ΑΣ  ΤΕΛΟΣ x\x1cy  z  !",
+TEXTS = [None, "", " ", "Hello  wörld, it's a test.\n", "a b", "a b", "Mixed CASE, ends. Run!, on._. x,y z.,\nNew, line.", "ΑΣ  ΤΕΛΟΣ x\x1cy  z  !",
          "<|endoftext|> mid <|startoftext|>", "é é ﬁ İstanbul 123 4.5", "word " * 9000, "x" * 3000]
 
 
@@ -94,7 +94,7 @@ def test_counts_encode_only_what_an_edit_touches(documents, bytewise, tokenizers
         text = text or ""
         new = text[:1] + "Z " + text[1:] if len(text) > 1 else text
         assert (out[i].n_tokens, out[i].edited_tokens) == (count(text), count(new)), i
-    assert out[9].encoded_chars < 2000
+    assert out[10].encoded_chars < 2000
 
 
 def test_language_of_held_out_texts(documents):
