@@ -20,7 +20,8 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, loss_tokens lo
 
 #: Where lower case or a space before a comma or full stop could change a text's ids: punctuation in
 #: runs, special tokens, and letters whose lower case depends on their neighbours.
-DELICATE = re.compile("(?:[^\\w \n]|_)[.,]|<\\||[\u0130-\U0010ffff]")
+DELICATE = re.compile("[|.,\u0130-\U0010ffff]"
+                      "(?:(?<=[^\\w \n][|.,])|(?<=_[.,])|(?<=[\u0130-\U0010ffff]))")
 
 
 @cache
@@ -32,7 +33,7 @@ def word_encoder(tokenizer_file: str) -> WordCache:
     def encode(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordCache(encode, most=600_000)
+    return WordCache(encode, most=1_000_000)
 
 
 def split_words(text: str) -> list[str]:
