@@ -7,12 +7,12 @@ from etlkit.functions.numeric import (compact_number, kelvin_to_celsius, months_
                                       range_bucket, threshold_class)
 from etlkit.functions.text import STATUS_CODES, concat_label, lowercase, recode
 from etlkit.functions.timefmt import (epoch_to_timestamp, format_utc, truncate_seconds,
-                                      utc_date, utc_month_start)
+                                      utc_date)
 
 __all__ = [
     "accepts_bigint", "accepts_double", "accepts_int", "accepts_timestamp",
     "lenient_float", "lenient_int", "json_number", "nested_schema",
     "compact_number", "kelvin_to_celsius", "months_to_years", "range_bucket",
     "threshold_class", "STATUS_CODES", "concat_label", "lowercase", "recode",
-    "epoch_to_timestamp", "format_utc", "truncate_seconds", "utc_date", "utc_month_start",
+    "epoch_to_timestamp", "format_utc", "truncate_seconds", "utc_date",
 ]

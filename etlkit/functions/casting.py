@@ -13,16 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with at most one decimal point, at least one digit.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # Optional sign and digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A decimal number that may carry an exponent.
-DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Timestamp layout accepted by type inference.
 INFER_TIMESTAMP_FORMAT = "MM-dd-yyyy HH:mm:ss"
 
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
 
 def _trimmed(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col)
@@ -31,12 +29,9 @@ def _trimmed(col: Column | str) -> Column:
 def lenient_int(col: Column | str) -> Column:
     """Text to int: plain decimal text, truncated toward zero, in the int range; else NULL."""
     t = _trimmed(col)
-    as_dec = t.try_cast("decimal(38,6)")
-    whole = F.when(as_dec.isNotNull(), as_dec.try_cast("bigint"))
-    # Digits beyond decimal(38,6) fall back to double, which is then out of range anyway.
-    whole = F.coalesce(whole, t.try_cast("double").try_cast("bigint"))
-    in_range = whole.between(F.lit(INT_MIN), F.lit(INT_MAX))
-    return F.when(t.rlike(PLAIN_DECIMAL) & in_range, whole.cast("int"))
+    whole = F.regexp_extract(t, "^[+-]?[0-9]*", 0)
+    number = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(t.rlike(PLAIN_DECIMAL), number)
 
 
 def lenient_float(col: Column | str) -> Column:

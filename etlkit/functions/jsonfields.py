@@ -25,9 +25,12 @@ def json_number(body: Column | str, path: Sequence[str]) -> Column:
     field is parsed, so wide bodies cost little.
     """
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(body, nested_schema(path, T.DoubleType()),
-                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    node = parsed
+    # Wrapped as an array, anything after the object would make a second element or an error.
+    schema = T.ArrayType(nested_schema(path, T.DoubleType()))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema,
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false",
+                          "allowSingleQuotes": "false"})
+    node = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
     for name in path:
         node = node.getField(name)
     return node

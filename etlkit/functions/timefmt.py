@@ -1,18 +1,20 @@
-"""Date and time expressions that always render in UTC.
-
-Spark renders timestamps in the session time zone. The jobs promise UTC, so
-these helpers shift an instant to its UTC wall clock before formatting; with a
-UTC session the shift is a no-op.
-"""
+"""Date and time expressions that always render in UTC, whatever the session time zone."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where each pattern part stands in 'yyyy-MM-dd HH:mm:ss'.
+_PLACES = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+
 
 def _utc_wall(ts: Column) -> Column:
-    return F.to_utc_timestamp(ts, F.current_timezone())
+    """The UTC wall clock as a time without zone, which no session setting shifts."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds)
 
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:
@@ -21,15 +23,16 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
 
 
 def format_utc(ts: Column | str, pattern: str) -> Column:
-    """Render a timestamp with a ``date_format`` pattern in UTC."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(_utc_wall(ts), pattern)
+    """Render a timestamp in UTC; ``pattern`` is made of yyyy, MM, dd, HH, mm, ss and other text."""
+    text = _utc_wall(F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    parts = re.split(f"({'|'.join(_PLACES)})", pattern)
+    return F.concat(*(F.substring(text, *_PLACES[p]) if p in _PLACES else F.lit(p) for p in parts if p))
 
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(_utc_wall(ts))
+    return _utc_wall(ts).cast("date")
 
 
 def truncate_seconds(ts: Column | str, unit_seconds: int = 1) -> Column:
@@ -40,7 +43,3 @@ def truncate_seconds(ts: Column | str, unit_seconds: int = 1) -> Column:
     secs = F.unix_seconds(ts)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(unit_seconds)))
 
-
-def utc_month_start(year: Column, month: Column) -> Column:
-    """First instant of a calendar month in UTC."""
-    return F.make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

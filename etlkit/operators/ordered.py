@@ -97,12 +97,16 @@ def fill_down(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order_col
 
     Rows are ordered by ``order_col`` (an integer ordinal such as a sheet row
     number) and processed in blocks of ``block_rows`` ordinals, so one huge
-    key never lands in a single task. Leading NULLs of a key stay NULL.
+    key never lands in a single task. Leading NULLs of a key stay NULL, and
+    rows whose key parts are NULL form a key of their own.
     """
-    blk = "__fill_block"
-    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_rows)))
-    staged = staged.repartition(*_cols(list(keys) + [blk]))
-    filled = blocked_ordered(staged, keys, blk, [F.col(order_col)], carry=cols)
+    blk, key = "__fill_block", "__fill_key"
+    # As a struct, a key with NULL parts equals itself; rows without an ordinal come first.
+    staged = df.withColumns({
+        blk: F.coalesce(F.floor(F.col(order_col) / F.lit(block_rows)), F.lit(-(1 << 62))),
+        key: F.struct(*_cols(keys))})
+    staged = staged.repartition(F.col(key), F.col(blk))
+    filled = blocked_ordered(staged, [key], blk, [F.col(order_col)], carry=cols).drop(key)
     return filled.withColumns({c: F.col(f"{c}__carried") for c in cols}).drop(
         *[f"{c}__carried" for c in cols], blk)
 

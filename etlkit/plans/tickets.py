@@ -21,7 +21,7 @@ from etlkit.functions import (STATUS_CODES, concat_label, epoch_to_timestamp, fo
                               recode, utc_date)
 from etlkit.operators.changelog import BLOCK, filter_fields, pivot_changes, state_timeline, \
     time_block
-from etlkit.operators.ordered import ordered_concat
+from etlkit.operators.ordered import blocked_ordered, ordered_concat
 from etlkit.session import job_dir, read_table
 
 # Field names of the log that the timeline tracks, and their output columns.
@@ -30,7 +30,6 @@ TRACKED_FIELDS = {"status": "status", "gname2": "group_name"}
 RESOLVED_STATUSES = ["Решен", "Закрыт"]
 # Day-first display formats of history labels: 24-hour, and the legacy 12-hour one.
 LABEL_TIME_FORMAT = "dd.MM.yyyy HH.mm"
-LEGACY_LABEL_TIME_FORMAT = "dd.MM.yyyy hh.mm"
 LABEL_SEP = " | "
 HISTORY_SEP = " || "
 DEFAULT_BLOCK_SECONDS = 86400
@@ -119,29 +118,6 @@ def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_from_labels(label_rows(build_timeline(_log(spark, tables_dir))))
 
 
-def legacy_history(tl: DataFrame) -> DataFrame:
-    """The old report's history: 12-hour times, text order, each entry n times.
-
-    The string of a ticket with n timeline rows holds n * n entries, so its
-    size grows with the square of the ticket's length.
-    """
-    lab = label_rows(tl, LEGACY_LABEL_TIME_FORMAT).filter(F.col("label").isNotNull())
-    counts = lab.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("__n"))
-    chunks = lab.join(counts, "ticket_id").select(
-        "ticket_id", "time_text", "label",
-        F.repeat(F.concat(F.col("label"), F.lit(HISTORY_SEP)), F.col("__n")).alias("__chunk"))
-    joined = chunks.groupBy("ticket_id").agg(F.array_join(
-        F.sort_array(F.collect_list(F.struct("time_text", "label", "__chunk"))).getField(
-            "__chunk"), "").alias("__all"))
-    return joined.select("ticket_id", F.expr(
-        f"substring(__all, 1, length(__all) - {len(HISTORY_SEP)})").alias("history"))
-
-
-def ticket_history_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy history string (12-hour clock, text order, entries repeated n times)."""
-    return legacy_history(build_timeline(_log(spark, tables_dir)))
-
-
 def ticket_status_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours each ticket spent in each (status, group), with the number of spells."""
     tl = build_timeline(_log(spark, tables_dir))
@@ -262,24 +238,39 @@ def ticket_reopen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.filter(reopen).groupBy("ticket_id").agg(F.count(F.lit(1)).alias("reopens"))
 
 
-def distinct_tickets_per_group_approx(spark: SparkSession, tables_dir: str,
-                                      rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct tickets ever assigned per group; exact for small groups.
+def distinct_tickets_per_group_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tickets ever assigned per group.
 
-    A HyperLogLog++ sketch per group gives the estimate; groups whose estimate
-    is below ``exact_below`` are counted exactly from de-duplicated
-    (group, ticket) pairs, which stay few by construction.
+    Pairs of group and ticket are de-duplicated before they move, so the exact count of all groups
+    costs one shuffle of those pairs.
     """
-    assigned = build_timeline(_log(spark, tables_dir)).filter(F.col("assigned") == 1).select(
-        "group_name", "ticket_id")
-    est = assigned.groupBy("group_name").agg(
-        F.approx_count_distinct("ticket_id", rsd).alias("__est"))
-    small = est.filter(F.col("__est") < exact_below).select("group_name")
-    exact = (assigned.join(small, "group_name", "left_semi").distinct()
-             .groupBy("group_name").agg(F.count(F.lit(1)).alias("__exact")))
-    return est.join(exact, "group_name", "left").select(
-        "group_name", F.coalesce(F.col("__exact"), F.col("__est")).cast("bigint")
-        .alias("tickets_approx"))
+    assigned = build_timeline(_log(spark, tables_dir)).filter(F.col("assigned") == 1)
+    return assigned.select("group_name", "ticket_id").distinct().groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("tickets_approx"))
+
+
+def breaches_of(tl: DataFrame, limits: DataFrame) -> DataFrame:
+    """The timeline row on which each stay in a status passes that status's limit.
+
+    A stay begins where the status changes. Its limit runs out on the row that covers the stay's
+    start plus the limit; a stay that ends earlier has no such row. ``tl`` comes with neighbours.
+    """
+    begins = F.when(~F.col("prev_status").eqNullSafe(F.col("status")), F.col("restime"))
+    order = [F.col(c).asc_nulls_first() for c in timeline_order()]
+    stays = blocked_ordered(tl.withColumn("begin", begins), ["ticket_id"], BLOCK, order, carry=["begin"])
+    own = limits.filter("limit_minutes >= 0").select("status", "limit_minutes")
+    over = F.col("begin__carried") + F.col("limit_minutes").cast("bigint") * 60
+    return (stays.join(own, "status").withColumn("over_at", over)
+            .filter((F.col("restime") <= F.col("over_at")) & (F.col("over_at") < F.col("next_time"))))
+
+
+def ticket_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays longer than their status allows, per group in charge and month the limit ran out."""
+    tl = build_timeline(_log(spark, tables_dir), neighbours=True)
+    month = F.trunc(utc_date(epoch_to_timestamp(F.col("over_at"))), "MM")
+    return breaches_of(tl, read_table(spark, tables_dir, "status_limits")).groupBy(
+        "group_name", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("breaches"), F.count_distinct("ticket_id").alias("tickets"))
 
 
 def ticket_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
@@ -288,28 +279,28 @@ def ticket_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Each stage is written as a Parquet table under ``out_dir`` (by default a
     folder below the session's shared checkpoint folder), replacing what was
-    there. Later stages read the stored timeline, so the timeline is computed
-    once; its sort keys are stored with it.
+    there. The timeline is computed once and kept with its sort keys in a stage
+    table of its own, which the other stages read.
     """
     base = job_dir(spark, "ticket_history_job", out_dir)
     log = _log(spark, tables_dir)
     log.write.mode("overwrite").parquet(os.path.join(base, "raw_log"))
-    tl = build_timeline(log).select(*TIMELINE_COLUMNS, "restime", "raw_status", "raw_group_name")
-    tl.write.mode("overwrite").parquet(os.path.join(base, "timeline"))
-    stored = spark.read.parquet(os.path.join(base, "timeline"))
-    lab = label_rows(stored)
-    lab.select("ticket_id", F.col("time_text").alias("status_time"), "group_name",
-               F.col("status_code").alias("status"), "label", *timeline_order()
-               ).write.mode("overwrite").parquet(os.path.join(base, "labels"))
-    labels = spark.read.parquet(os.path.join(base, "labels"))
+    tl = build_timeline(log).select(*TIMELINE_COLUMNS, *timeline_order())
+    tl.write.mode("overwrite").parquet(os.path.join(base, "ordered"))
+    stored = spark.read.parquet(os.path.join(base, "ordered"))
+    stored.select(*TIMELINE_COLUMNS).write.mode("overwrite").parquet(os.path.join(base, "timeline"))
+    labels = label_rows(stored)
+    labels.select("ticket_id", F.col("time_text").alias("status_time"), "group_name",
+                  F.col("status_code").alias("status"), "label"
+                  ).write.mode("overwrite").parquet(os.path.join(base, "labels"))
     history_from_labels(labels).write.mode("overwrite").parquet(os.path.join(base, "history"))
     return spark.read.parquet(os.path.join(base, "history"))
 
 
 __all__ = [
-    "build_pivot", "build_timeline", "label_rows", "history_from_labels", "legacy_history",
+    "build_pivot", "build_timeline", "label_rows", "history_from_labels",
     "ticket_change_pivot", "ticket_timeline", "ticket_labels", "ticket_history",
-    "ticket_history_compat", "ticket_status_hours", "status_duration_stats",
+    "ticket_sla_breaches", "ticket_status_hours", "status_duration_stats",
     "status_duration_quantiles_approx", "ticket_current_state", "group_assignments_daily",
     "status_snapshot_monthly", "ticket_group_handoffs", "ticket_resolution_hours",
     "ticket_reopen_counts", "distinct_tickets_per_group_approx", "ticket_history_job",

@@ -9,6 +9,7 @@ columns move across the network.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,11 +134,25 @@ def city_temperature_quantiles_approx(spark: SparkSession, tables_dir: str,
         "city", "readings", F.col("q")[0].alias("p50_temp"), F.col("q")[1].alias("p90_temp"))
 
 
-def offending_keys(readings: DataFrame) -> DataFrame:
-    """Reading keys with a NULL part or held by two or more readings."""
-    counts = readings.groupBy(*READING_KEY).agg(F.count(F.lit(1)).alias("readings"))
-    null_part = F.col("date_time").isNull() | F.col("service").isNull() | F.col("city").isNull()
-    return counts.filter(null_part | (F.col("readings") > 1))
+def weather_provider_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and UTC day of the request: how long responses took to land, in seconds.
+
+    Quantiles are lags that occur: the smallest that the given share of responses doesn't exceed.
+    ``late`` counts what the streams drop.
+    """
+    r = _responses(spark, tables_dir).groupBy("response_id").agg(
+        F.min(F.struct("landed_at", "fetched_at", "service")).alias("r")).select("r.*")
+    lag = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")).alias("lag")
+
+    def quantile(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lag)") / 1e6
+
+    return r.select("service", utc_date(F.col("fetched_at")).alias("day"), lag).groupBy(
+        "service", "day").agg(
+        F.count(F.lit(1)).alias("responses"), quantile(0.5).alias("p50_s"),
+        quantile(0.9).alias("p90_s"), quantile(0.99).alias("p99_s"),
+        (F.max("lag") / 1e6).alias("max_s"),
+        F.count_if(F.col("lag") > 3_600_000_000).cast("bigint").alias("late"))
 
 
 def split_conflicts(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -251,13 +266,13 @@ def weather_load_job(spark: SparkSession, tables_dir: str, url: str | None = Non
 
 
 def readings_db_append(spark: SparkSession, tables_dir: str, url: str | None = None,
-                       out_dir: str | None = None, table: str = DAILY_TABLE) -> DataFrame:
+                       out_dir: str | None = None, table: str = DAILY_TABLE,
+                       day: dt.date | None = None) -> DataFrame:
     """Append each landed day's readings to a database table as its own batch.
 
-    Readings are staged once as one file per UTC landing day. The load then
-    reads every file as its own partition; Spark's JDBC writer commits each
-    partition in one transaction, so every landed day is one append, and all
-    days load in one parallel job. Earlier rows are never replaced.
+    Readings are staged by UTC landing day and loaded one day after another, each day by parallel
+    tasks, so a stop leaves whole days. With ``day`` only that day is added to the existing table;
+    otherwise the table starts empty.
     """
     from etlkit.sources.jdbc import embedded_url, jdbc_append, jdbc_table_scan, typed_reload
     url = url or embedded_url("etlkit")
@@ -267,29 +282,32 @@ def readings_db_append(spark: SparkSession, tables_dir: str, url: str | None = N
         F.min_by(F.struct(*READING_COLUMNS), F.col("landed_at")).alias("r"),
         F.min("landed_at").alias("landed_at"))
     staged = first.select("r.*", utc_date(F.col("landed_at")).alias("landed_day"))
-    (staged.repartition("landed_day").write.mode("overwrite").partitionBy("landed_day")
+    spread = F.pmod(F.xxhash64("response_id"), F.lit(4))
+    (staged.repartition("landed_day", spread).write.mode("overwrite").partitionBy("landed_day")
      .parquet(staged_path))
-    sql_types = {"response_id": "BIGINT", **READING_SQL_TYPES}
-    typed_reload(spark, spark.read.parquet(staged_path).limit(0), url, table, sql_types)
-    one_file_per_task = {"spark.sql.files.openCostInBytes": str(1 << 40),
-                         "spark.sql.files.maxPartitionBytes": str(1 << 40)}
-    saved = {k: spark.conf.get(k, None) for k in one_file_per_task}
-    try:
-        for k, v in one_file_per_task.items():
-            spark.conf.set(k, v)
-        jdbc_append(spark.read.parquet(staged_path).select(*READING_COLUMNS), url, table)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    stored = spark.read.parquet(staged_path)
+    if day is None:
+        sql_types = {"response_id": "BIGINT", **READING_SQL_TYPES}
+        typed_reload(spark, stored.limit(0), url, table, sql_types)
+        days = [r[0] for r in stored.select("landed_day").distinct().orderBy("landed_day").collect()]
+    else:
+        days = [day]
+    for each in days:
+        jdbc_append(stored.filter(F.col("landed_day") == each).select(*READING_COLUMNS), url, table)
     return jdbc_table_scan(spark, url, table, "response_id").select(*READING_COLUMNS)
 
 
 # --- fetching -------------------------------------------------------------------------
 
-PROVIDERS = [CELSIUS_PROVIDER, KELVIN_PROVIDER]
+def provider_fetchers(celsius_key: str, kelvin_key: str) -> dict:
+    """Requests of current weather by coordinates; one provider takes its key in a header."""
+    from etlkit.sources.http import url_get
+    return {
+        CELSIUS_PROVIDER: url_get("https://api.weather.yandex.ru/v2/informers?lat={lat}&lon={lon}",
+                                  {"X-Yandex-API-Key": celsius_key}),
+        KELVIN_PROVIDER: url_get("https://api.openweathermap.org/data/2.5/weather?lat={lat}&lon={lon}"
+                                 f"&appid={kelvin_key}"),
+    }
 
 
 def fetch_responses(locations: DataFrame, fetchers: dict, partitions: int | None = None

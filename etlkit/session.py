@@ -68,3 +68,9 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh, uniquely named folder for one run of a job (streaming state, staging)."""
     return os.path.join(job_dir(spark, job, out_dir), f"run-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever storage ``path`` names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)

@@ -9,8 +9,10 @@ so they can be stored before any parsing.
 from __future__ import annotations
 
 import datetime as dt
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,14 +23,19 @@ Fetch = Callable[[dict], tuple[int | None, str | None]]
 
 def url_get(url_template: str, headers: Mapping[str, str] | None = None,
             timeout_s: float = 10.0) -> Fetch:
-    """A fetch function: GET ``url_template.format(**row)``; (status, body) or (None, None)."""
+    """A fetch function: GET ``url_template`` filled with the row's URL-encoded values.
+
+    It returns (status, body), for error answers too, or (None, None) if no answer came.
+    """
     def fetch(row: dict) -> tuple[int | None, str | None]:
-        req = urllib.request.Request(url_template.format(**row), headers=dict(headers or {}),
-                                     method="GET")
+        url = url_template.format(**{k: quote(str(v), safe="") for k, v in row.items()})
+        request = urllib.request.Request(url, headers=dict(headers or {}), method="GET")
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except Exception:
+            with urllib.request.urlopen(request, timeout=timeout_s) as answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", errors="replace")
+        except OSError:
             return None, None
     return fetch
 

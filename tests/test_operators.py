@@ -126,15 +126,6 @@ def test_timeline_golden_case(spark):
     assert hist[2] == "31.01.2024 13.00 |  | L1 || 31.01.2024 14.00 | Отложен | L1"
 
 
-def test_legacy_history_repeats_and_orders_by_text(spark):
-    legacy = {r.ticket_id: r.history for r in
-              tickets.legacy_history(tickets.build_timeline(_log(spark, GOLDEN_LOG))).collect()}
-    entries = legacy[1].split(" || ")
-    assert len(entries) == 16
-    assert entries[0].startswith("01.02.2024 09.00")
-    assert "31.01.2024 01.00 | З | " in entries
-
-
 def test_two_statuses_in_one_second(spark):
     rows = [(5, 100, "status", "B"), (5, 100, "Status", "A"), (5, 100, "gname2", None),
             (5, 200, "status", None)]
