@@ -26,8 +26,8 @@ def unit(points: np.ndarray) -> np.ndarray:
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
     """For each point the positions of its ``degree`` nearest others by cosine."""
     out = []
-    for first in range(0, len(points), 1024):
-        near = points[first:first + 1024] @ points.T
+    for first in range(0, len(points), 256):
+        near = points[first:first + 256] @ points.T
         near[np.arange(len(near)), first + np.arange(len(near))] = -np.inf
         out.append(np.argpartition(-near, degree - 1, axis=1)[:, :degree])
     return np.concatenate(out)
@@ -129,7 +129,7 @@ def fit_router(points: np.ndarray, parts: int, k: int, recall: float) -> tuple[R
 
 
 def nearest_by_parts(df: DataFrame, stages: Stages, is_query: Column, k: int = 5, parts: int = 32,
-                     recall: float = 0.98, sample: int = 8192, id_col: str = "vec_id",
+                     recall: float = 0.98, sample: int = 4096, id_col: str = "vec_id",
                      vector_col: str = "embedding") -> DataFrame:
     """For each query, the ``k`` other rows with the largest cosine among the parts it visits.
 
