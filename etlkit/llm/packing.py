@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,7 +32,7 @@ def word_encoder(tokenizer_file: str) -> WordCache:
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
+        return [struct.pack(f"<{len(e)}I", *e.ids)
                 for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
     return WordCache(encode, most=1_000_000)
 
