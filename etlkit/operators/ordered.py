@@ -135,6 +135,21 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumns(out)
 
 
+def number_rows(df: DataFrame, coarse: Sequence[str], order: Sequence[str],
+                out: str = "position") -> DataFrame:
+    """Number all rows from 1 without gaps, sorted by ``coarse`` and then ``order``.
+
+    Rows are numbered within each combination of ``coarse`` values in parallel; the table of these
+    groups' sizes says where each begins. Only that table is sorted in one task, so ``coarse``
+    should have few combinations, such as days. Its values must not be NULL.
+    """
+    sizes = df.groupBy(*coarse).agg(F.count(F.lit(1)).alias("__size"))
+    before = F.sum("__size").over(Window.orderBy(*coarse)) - F.col("__size")
+    own = F.row_number().over(Window.partitionBy(*coarse).orderBy(*order))
+    return (df.join(sizes.select(*coarse, before.alias("__before")), list(coarse))
+            .withColumn(out, F.col("__before") + own).drop("__before"))
+
+
 def ordered_concat(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str],
                    sep: str, block: str | None = None, out: str = "joined") -> DataFrame:
     """Join ``value`` per key in ``order`` with ``sep``, skipping NULLs; never truncated.

@@ -82,6 +82,18 @@ def player_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed(_raw(spark, tables_dir))
 
 
+def player_unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that the lenient casts turn into NULL, with the number of rows that hold each."""
+    raw = _raw(spark, tables_dir)
+    readers = dict.fromkeys(INT_COLUMNS, lenient_int) | dict.fromkeys(FLOAT_COLUMNS, lenient_float)
+    lost = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & read(F.col(c)).isNull(),
+               F.struct(F.lit(c).alias("col_name"), F.col(c).alias("value")))
+        for c, read in readers.items()]))
+    return raw.select(F.inline(lost)).groupBy("col_name", "value").agg(
+        F.count(F.lit(1)).alias("players"))
+
+
 def player_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type of every raw column, from all of its values."""
     return infer_types(_raw(spark, tables_dir))

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from etlkit.functions import (STATUS_CODES, concat_label, epoch_to_timestamp, format_utc,
                               recode, utc_date)
 from etlkit.operators.changelog import BLOCK, filter_fields, pivot_changes, state_timeline, \
     time_block
-from etlkit.operators.ordered import blocked_ordered, ordered_concat
+from etlkit.operators.ordered import blocked_ordered, number_rows, ordered_concat
 from etlkit.session import job_dir, read_table
 
 # Field names of the log that the timeline tracks, and their output columns.
@@ -32,6 +32,9 @@ RESOLVED_STATUSES = ["Решен", "Закрыт"]
 LABEL_TIME_FORMAT = "dd.MM.yyyy HH.mm"
 LABEL_SEP = " | "
 HISTORY_SEP = " || "
+PATH_SEP = " > "
+# Values of the field 'priority', most urgent first.
+PRIORITIES = ["critical", "high", "medium", "low"]
 DEFAULT_BLOCK_SECONDS = 86400
 
 TIMELINE_COLUMNS = ["ticket_id", "status_time", "duration_h", "status", "group_name",
@@ -177,35 +180,68 @@ def _month_start_of_index(idx: Column) -> Column:
 def status_snapshot_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per status at the start of every month (backlog snapshots).
 
-    Each timeline row stands for its ticket at every month start from its own
-    time until the ticket's next change, so rows are expanded only over the
-    months they cover and then counted; no ticket is replayed month by month.
+    A timeline row adds its ticket to its status at the first month start that it reaches, and the
+    ticket's next row takes it away again. These steps are summed per status and month before they
+    move; running totals over that small table give every month's count.
     """
-    log = _log(spark, tables_dir)
-    bounds = filter_fields(log, "fieldname", list(TRACKED_FIELDS)).agg(
-        F.min("restime").alias("lo"), F.max("restime").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], "snapshot_at timestamp, status string, tickets bigint")
-    tl = build_timeline(log)
-    lo_ts, hi_ts = epoch_to_timestamp(F.lit(bounds["lo"])), epoch_to_timestamp(F.lit(bounds["hi"]))
-    first_m = _month_index(lo_ts) + 1
-    last_m = _month_index(hi_ts) + 1
-
     def month_at_or_after(ts: Column) -> Column:
         idx = _month_index(ts)
         return F.when(_month_start_of_index(idx) == ts, idx).otherwise(idx + 1)
 
-    def month_before(ts: Column) -> Column:
-        idx = _month_index(ts)
-        return F.when(_month_start_of_index(idx) == ts, idx - 1).otherwise(idx)
+    own, after = F.col("status_time"), epoch_to_timestamp(F.col("next_time"))
+    steps = F.array(F.struct(month_at_or_after(own).alias("m"), F.lit(1).alias("step")),
+                    F.struct(month_at_or_after(after).alias("m"), F.lit(-1).alias("step")))
+    moves = (build_timeline(_log(spark, tables_dir))
+             .select("status", (_month_index(own) + 1).alias("seen"), F.inline(steps))
+             .filter(F.col("m").isNotNull()).groupBy("status", "m")
+             .agg(F.sum("step").alias("step"), F.min("seen").alias("lo"), F.max("seen").alias("hi")))
+    everything, by_month = Window.partitionBy(), Window.partitionBy("status").orderBy("m")
+    spans = moves.withColumns({"lo": F.min("lo").over(everything), "hi": F.max("hi").over(everything)}
+                              ).withColumns({"tickets": F.sum("step").over(by_month),
+                                             "until": F.lead("m").over(by_month) - 1})
+    first = F.greatest("m", "lo")
+    last = F.coalesce("until", "hi")
+    months = spans.filter((F.col("tickets") > 0) & (first <= last)).select(
+        "status", "tickets", F.explode(F.sequence(first, last)).alias("m"))
+    return months.select(_month_start_of_index(F.col("m")).alias("snapshot_at"), "status", "tickets")
+
+
+def ticket_status_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes of tickets through the statuses: how many took each, and their median hours."""
+    tl = build_timeline(_log(spark, tables_dir), neighbours=True)
+    code, before = (recode(F.col(c), STATUS_CODES) for c in ("status", "prev_status"))
+    steps = tl.withColumn("code", F.when(~before.eqNullSafe(code), code))
+    paths = ordered_concat(steps, ["ticket_id"], "code", timeline_order(), PATH_SEP, block=BLOCK,
+                           out="path")
+    spent = tl.groupBy("ticket_id").agg((F.max("restime") - F.min("restime")).alias("seconds"))
+    return paths.join(spent, "ticket_id").groupBy("path").agg(
+        F.count(F.lit(1)).alias("tickets"), (F.median("seconds") / 3600.0).alias("median_hours"))
+
 
-    nxt = epoch_to_timestamp(F.col("next_time"))
-    start = F.greatest(month_at_or_after(F.col("status_time")), first_m)
-    end = F.when(F.col("next_time").isNull(), last_m).otherwise(F.least(month_before(nxt), last_m))
-    spans = tl.select("status", start.alias("m0"), end.alias("m1")).filter(F.col("m0") <= F.col("m1"))
-    months = spans.select("status", F.explode(F.sequence("m0", "m1")).alias("m"))
-    counts = months.groupBy("m", "status").agg(F.count(F.lit(1)).alias("tickets"))
-    return counts.select(_month_start_of_index(F.col("m")).alias("snapshot_at"), "status", "tickets")
+def latest_priorities(log: DataFrame) -> DataFrame:
+    """Per ticket the urgency (0 is highest) that its latest priority change gives it.
+
+    Of several values in the same second the most urgent counts; a value that isn't in
+    ``PRIORITIES`` is less urgent than all of these.
+    """
+    place = F.array_position(F.array(*map(F.lit, PRIORITIES)), F.col("fieldvalue"))
+    urgency = F.when(place > 0, place - 1).otherwise(len(PRIORITIES)).cast("int")
+    latest = F.max(F.struct("restime", (-urgency).alias("u")))
+    return filter_fields(log, "fieldname", ["priority"]).groupBy(
+        F.col("objectid").alias("ticket_id")).agg((-latest["u"]).alias("urgency"))
+
+
+def ticket_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open tickets in working order: most urgent first, then longest untouched."""
+    log = _log(spark, tables_dir)
+    open_tickets = ticket_current_state(spark, tables_dir).filter(
+        ~F.col("status").isin(RESOLVED_STATUSES))
+    ranked = open_tickets.join(latest_priorities(log), "ticket_id", "left").withColumns({
+        "urgency": F.coalesce("urgency", F.lit(len(PRIORITIES))), "day": utc_date("status_time")})
+    numbered = number_rows(ranked, ["urgency", "day"], ["status_time", "ticket_id"])
+    priority = F.get(F.array(*map(F.lit, PRIORITIES)), F.col("urgency"))
+    return numbered.select("position", "ticket_id", priority.alias("priority"), "status_time",
+                           "status", "group_name").orderBy("position")
 
 
 def ticket_group_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +336,7 @@ def ticket_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 __all__ = [
     "build_pivot", "build_timeline", "label_rows", "history_from_labels",
     "ticket_change_pivot", "ticket_timeline", "ticket_labels", "ticket_history",
-    "ticket_sla_breaches", "ticket_status_hours", "status_duration_stats",
+    "ticket_sla_breaches", "ticket_status_paths", "ticket_worklist", "ticket_status_hours", "status_duration_stats",
     "status_duration_quantiles_approx", "ticket_current_state", "group_assignments_daily",
     "status_snapshot_monthly", "ticket_group_handoffs", "ticket_resolution_hours",
     "ticket_reopen_counts", "distinct_tickets_per_group_approx", "ticket_history_job",

@@ -9,7 +9,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_rows
 CHECKED = ["ticket_change_pivot", "ticket_timeline", "ticket_labels", "ticket_history",
            "ticket_status_hours", "status_duration_stats", "ticket_current_state",
            "group_assignments_daily", "status_snapshot_monthly", "ticket_group_handoffs",
-           "ticket_resolution_hours", "ticket_reopen_counts"]
+           "ticket_resolution_hours", "ticket_reopen_counts", "ticket_status_paths", "ticket_worklist"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
