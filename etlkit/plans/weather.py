@@ -167,33 +167,81 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert readings into the (city, service) current-conditions table.
 
     A reading replaces the stored one when its time is later, or equal with a
-    larger response_id; the merge is order-independent and idempotent.
+    larger response_id; the merge is order-independent and idempotent. ``landed_at`` is when the
+    newest merged response of each key landed.
     """
-    cols = ["city", "service", "date_time", "temperature", "response_id"]
+    cols = ["city", "service", "date_time", "temperature", "response_id", "landed_at"]
     both = updates.select(*cols) if current is None else current.select(*cols).unionByName(
         updates.select(*cols))
     best = F.max_by(F.struct("date_time", "temperature", "response_id"),
                     F.struct("date_time", "response_id"))
-    return both.groupBy("city", "service").agg(best.alias("b")).select(
-        "city", "service", "b.date_time", "b.temperature", "b.response_id")
+    return both.groupBy("city", "service").agg(
+        best.alias("b"), F.max("landed_at").alias("landed_at")).select(
+        "city", "service", "b.date_time", "b.temperature", "b.response_id", "landed_at")
 
 
 def weather_latest_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
-    """Merge all valid readings into a current-conditions table; return it.
+    """Merge newly landed readings into a current-conditions table; return it.
 
-    ``out_dir`` names the table to update; without it a new, empty table is
-    started for this run. The table is read, merged with the new readings and
+    ``out_dir`` names the table to update; without it a new, empty table is started for this run.
+    Only responses that landed since the newest one merged are read, then merged with the table and
     written as a new version, so readers never see a key twice.
     """
     from etlkit.session import run_dir
     base = out_dir or run_dir(spark, "weather_latest_merge")
-    updates = readings_of(_responses(spark, tables_dir)).filter(F.col("temperature").isNotNull())
+    responses = _responses(spark, tables_dir)
     versions = os.path.join(base, "versions")
     current = _latest_version(spark, versions)
+    merged_until = None if current is None else current.agg(F.max("landed_at")).first()[0]
+    if merged_until is not None:
+        # Merging a response again changes nothing, so those of the same instant may come twice.
+        responses = responses.filter(F.col("landed_at") >= F.lit(merged_until))
+    updates = readings_of(responses).filter(F.col("temperature").isNotNull())
     merged = merge_latest(current, updates)
     target = os.path.join(versions, f"v{_next_version(spark, versions):06d}")
     merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).drop("landed_at")
+
+
+# --- hourly means ---------------------------------------------------------------------
+
+LATE_AFTER_SECONDS = 3600
+
+
+def is_late() -> Column:
+    """Whether a response landed too long after it was fetched for the streams to take it."""
+    lag = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("fetched_at"))
+    return lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)
+
+
+def stored_hours(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of every (city, hour) of a stored table of hourly means."""
+    newest = F.max_by(F.struct("readings", "avg_temp"), F.col("version"))
+    return spark.read.parquet(table).groupBy("city", "hour").agg(newest.alias("r")).select(
+        "city", "hour", "r.*")
+
+
+def repair_late_hours(spark: SparkSession, responses: DataFrame, table: str) -> DataFrame:
+    """Take late responses into a table of hourly means; return the repaired hours.
+
+    ``table`` is partitioned by ``version``. Hours with a late response are computed anew from all
+    their responses and added as one more version; other hours stay as they were, and a repeated
+    run changes nothing. Returns each repaired hour with what was stored before (0 and NULL if it
+    was missing).
+    """
+    hour = truncate_seconds(F.col("date_time"), 3600)
+    readings = readings_of(responses).filter(F.col("temperature").isNotNull())
+    means = readings.groupBy("city", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp"),
+        F.bool_or(is_late()).alias("late")).filter("late").drop("late")
+    before = stored_hours(spark, table).select(
+        "city", "hour", F.col("readings").alias("old_readings"), F.col("avg_temp").alias("old_avg_temp"))
+    repaired = means.join(before, ["city", "hour"], "left").withColumn(
+        "old_readings", F.coalesce("old_readings", F.lit(0).cast("bigint")))
+    version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
+    target = os.path.join(table, f"version={version}")
+    repaired.write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -299,14 +347,20 @@ def readings_db_append(spark: SparkSession, tables_dir: str, url: str | None = N
 
 # --- fetching -------------------------------------------------------------------------
 
+# Where each provider answers for a latitude and longitude; keys are added on request.
+ADDRESSES = {
+    CELSIUS_PROVIDER: "https://api.weather.yandex.ru/v2/informers/?lat=%s&lon=%s",
+    KELVIN_PROVIDER: "https://api.openweathermap.org/data/2.5/weather?lat=%s&lon=%s",
+}
+
+
 def provider_fetchers(celsius_key: str, kelvin_key: str) -> dict:
     """Requests of current weather by coordinates; one provider takes its key in a header."""
     from etlkit.sources.http import url_get
+    asked = {service: address % ("{lat}", "{lon}") for service, address in ADDRESSES.items()}
     return {
-        CELSIUS_PROVIDER: url_get("https://api.weather.yandex.ru/v2/informers?lat={lat}&lon={lon}",
-                                  {"X-Yandex-API-Key": celsius_key}),
-        KELVIN_PROVIDER: url_get("https://api.openweathermap.org/data/2.5/weather?lat={lat}&lon={lon}"
-                                 f"&appid={kelvin_key}"),
+        CELSIUS_PROVIDER: url_get(asked[CELSIUS_PROVIDER], {"X-Yandex-API-Key": celsius_key}),
+        KELVIN_PROVIDER: url_get(f"{asked[KELVIN_PROVIDER]}&appid={kelvin_key}"),
     }
 
 
@@ -315,18 +369,23 @@ def fetch_responses(locations: DataFrame, fetchers: dict, partitions: int | None
     """Request current weather for every location from every provider in ``fetchers``.
 
     ``fetchers`` maps a provider name to a function of the request row (city,
-    lat, lon, service) returning (status, body). Returns one row per request
+    lat, lon, service; coordinates as text with six decimals) returning
+    (status, body). Returns one row per request
     with city, service, status, raw body and the time it was received.
     """
     from etlkit.sources.http import http_fetch
     services = F.explode(F.array(*[F.lit(s) for s in fetchers]))
-    reqs = locations.select("city", "lat", "lon", services.alias("service"))
+    reqs = locations.select("city", *[F.format_string("%.6f", c).alias(c) for c in ("lat", "lon")],
+                            services.alias("service"))
 
     def dispatch(row: dict):
         return fetchers[row["service"]](row)
 
+    url = F.lit(None).cast("string")
+    for service, address in ADDRESSES.items():
+        url = F.when(F.col("service") == service, F.format_string(address, "lat", "lon")).otherwise(url)
     return http_fetch(reqs, dispatch, partitions).select(
-        "city", "service", "status", "body", "fetched_at")
+        "city", "service", url.alias("url"), "status", "body", "fetched_at")
 
 
 def weather_fetch_job(spark: SparkSession, tables_dir: str, fetchers: dict,
@@ -341,3 +400,28 @@ def weather_fetch_job(spark: SparkSession, tables_dir: str, fetchers: dict,
     cities = read_table(spark, tables_dir, "weather_cities")
     fetch_responses(cities, fetchers, partitions).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def weather_poll_job(spark: SparkSession, tables_dir: str, fetchers: dict,
+                     out_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """One whole poll: ask every provider about every city, keep the answers, read and report them.
+
+    Each run stores, in a folder of its own, the raw ``answers`` (errors included), the ``readings``
+    taken from them and one of the ``messages`` per city. Returns the answers with their
+    temperatures; the addresses hold no keys.
+    """
+    from etlkit.session import run_dir
+    base = run_dir(spark, "weather_poll_job", out_dir)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(base, name))
+        return spark.read.parquet(os.path.join(base, name))
+
+    answers = store(fetch_responses(read_table(spark, tables_dir, "weather_cities"), fetchers,
+                                    partitions), "answers")
+    read = answers.withColumns({"date_time": truncate_seconds(F.col("fetched_at")),
+                                "temperature": temperature_c(F.col("service"), F.col("body"))})
+    readings = store(read.select("service", "date_time", "city", "temperature", "fetched_at"), "readings")
+    one_poll = readings.withColumns({"run_id": F.lit(0), "response_id": F.lit(0)})
+    store(messages_of(one_poll).drop("run_id"), "messages")
+    return read.select("city", "service", "url", "fetched_at", "body", "temperature")

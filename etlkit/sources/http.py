@@ -9,6 +9,7 @@ so they can be stored before any parsing.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -35,7 +36,7 @@ def url_get(url_template: str, headers: Mapping[str, str] | None = None,
                 return answer.status, answer.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as error:
             return error.code, error.read().decode("utf-8", errors="replace")
-        except OSError:
+        except (OSError, http.client.HTTPException):
             return None, None
     return fetch
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from etlkit.plans import weather
 from etlkit.streaming import jobs
 
 SCHEMA = ("response_id long, run_id long, city string, service string, fetched_at timestamp, "
@@ -70,3 +71,46 @@ def test_timeline_keeps_untouched_tickets(spark, landing):
     assert len(timeline()) == 3
     land("2", [(1, 3600, "status", "late")], log)
     assert {r for r in timeline()} == {(1, "a", 1.0), (1, "late", 1.0), (1, "b", None), (2, "a", None)}
+
+
+def test_late_responses_repair_their_hours_once(spark, scratch_dir):
+    table = f"{scratch_dir}/hours"
+    hours = "city string, hour timestamp, readings long, avg_temp double"
+    spark.createDataFrame([("A", START, 1, 10.0), ("B", START, 1, 5.0)], hours).write.parquet(f"{table}/version=0")
+    rows = [response(1, 0, temp=10), response(2, 5, landed_after=3601, temp=20),
+            response(2, 5, landed_after=3601, temp=20), response(3, 0, temp=5, city="B"),
+            response(4, 60, landed_after=9999, temp=7)]
+    responses = spark.createDataFrame(rows, SCHEMA)
+    later = START + dt.timedelta(hours=1)
+
+    def repair():
+        return {tuple(r) for r in weather.repair_late_hours(spark, responses, table).select(
+            "city", "hour", "readings", "avg_temp", "old_readings", "old_avg_temp").collect()}
+    assert repair() == {("A", START, 2, 15.0, 1, 10.0), ("A", later, 1, 7.0, 0, None)}
+    stored = {tuple(r) for r in weather.stored_hours(spark, table).collect()}
+    assert stored == {("A", START, 2, 15.0), ("A", later, 1, 7.0), ("B", START, 1, 5.0)}
+    assert repair() == {("A", START, 2, 15.0, 2, 15.0), ("A", later, 1, 7.0, 1, 7.0)}
+    assert {tuple(r) for r in weather.stored_hours(spark, table).collect()} == stored
+
+
+def test_merging_in_two_steps_gives_the_latest_readings(spark, scratch_dir):
+    rows = [response(1, 0, temp=1), response(2, 10, temp=2), response(3, 5, landed_after=2000, temp=3),
+            response(4, 20, temp=4, city="B")]
+    tables = f"{scratch_dir}/tables"
+    for known in (2, 4):
+        spark.createDataFrame(rows[:known], SCHEMA).write.mode("overwrite").parquet(
+            f"{tables}/weather_responses.parquet")
+        out = weather.weather_latest_merge(spark, tables, f"{scratch_dir}/latest")
+    assert {(r.city, r.response_id, r.temperature) for r in out.collect()} == {("A", 2, 2.0), ("B", 4, 4.0)}
+
+
+def test_a_poll_keeps_errors_and_writes_one_message(spark, scratch_dir):
+    spark.createDataFrame([("A", 1.5, -2.0)], "city string, lat double, lon double").write.parquet(
+        f"{scratch_dir}/weather_cities.parquet")
+    fetchers = {"Yandex": lambda row: (200, '{"fact":{"temp":7}}'), "OpenWeather": lambda row: (401, '{"cod":401}')}
+    out = weather.weather_poll_job(spark, scratch_dir, fetchers, f"{scratch_dir}/out")
+    assert {(r.service, r.body, r.temperature, r.url.split("?")[1]) for r in out.collect()} == {
+        ("Yandex", '{"fact":{"temp":7}}', 7.0, "lat=1.500000&lon=-2.000000"),
+        ("OpenWeather", '{"cod":401}', None, "lat=1.500000&lon=-2.000000")}
+    messages = spark.read.parquet(f"{scratch_dir}/out/*/messages").collect()
+    assert len(messages) == 1 and messages[0].message.count("\n") == 2
