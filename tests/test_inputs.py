@@ -81,6 +81,18 @@ def test_workbook_without_references(spark, scratch_dir):
         excel.read_workbooks(spark, scratch_dir, ["a", "missing"]).collect()
 
 
+def test_columns_take_the_type_of_all_their_cells(spark, scratch_dir):
+    workbook(f"{scratch_dir}/a.xlsx", SHEET)
+    rows = excel.read_workbooks(spark, scratch_dir, ["a", "day"], with_kinds=True)
+    typed = excel.typed_by_cells(rows, ["a", "day"])
+    assert dict(typed.dtypes)["a"] == "double" and dict(typed.dtypes)["day"] == "timestamp"
+    assert [(r.a, r.day) for r in typed.orderBy("sheet_row").collect()] == [
+        (1.0, dt.datetime(1900, 1, 9)), (None, dt.datetime(1900, 1, 10))]
+    workbook(f"{scratch_dir}/b.xlsx", SHEET.replace("<c><v>1</v>", '<c t="str"><v>1</v>'))
+    rows = excel.read_workbooks(spark, scratch_dir, ["a", "day"], with_kinds=True)
+    assert dict(excel.typed_by_cells(rows, ["a", "day"]).dtypes)["a"] == "string"
+
+
 def test_requests_encode_values_and_keep_error_bodies(monkeypatch):
     asked = []
 
