@@ -80,14 +80,23 @@ def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, rounds: int
     links = stages.store(
         rows.select("unit", F.explode(F.array_distinct(F.array("same", "least", "most"))).alias("hub"))
         .filter("hub is not null").distinct())
-    shared = links.groupBy("hub").count().filter("count > 1").select("hub")
-    links = stages.store(links.join(shared, "hub"))
+    # A line may be in most documents. At most 3000 hubs have more than a thousandth of the rows, so
+    # what is known of those is broadcast, and their links stay spread over all tasks.
+    sizes = links.groupBy("hub").count().filter("count > 1")
+    often = F.col("count") > total // 1000
+    marked = links.join(F.broadcast(sizes.filter(often).select("hub", F.lit(True).alias("often"))),
+                        "hub", "left")
+    links = stages.store(marked.filter("often").unionByName(
+        marked.filter("often is null").join(sizes.filter(~often).select("hub"), "hub")
+        .withColumn("often", F.lit(False))))
     capacity = (1 + slack) * total / shards
     for turn in range(rounds):
         seats = links.join(units, "unit")
-        best = (seats.groupBy("hub", "shard").agg(F.sum("n").alias("near"))
-                .groupBy("hub").agg(F.max(F.struct("near", "shard")).alias("top")))
-        wish = (links.join(best, "hub").groupBy("unit", "top.shard").agg(F.sum("top.near").alias("near"))
+        best = (seats.groupBy("often", "hub", "shard").agg(F.sum("n").alias("near"))
+                .groupBy("often", "hub").agg(F.max(F.struct("near", "shard")).alias("top")))
+        near = (links.filter("often").join(F.broadcast(best.filter("often")), ["often", "hub"])
+                .unionByName(links.filter("not often").join(best.filter("not often"), ["often", "hub"])))
+        wish = (near.groupBy("unit", "top.shard").agg(F.sum("top.near").alias("near"))
                 .groupBy("unit").agg(F.max(F.struct("near", "shard")).alias("top"))
                 .select("unit", F.col("top.shard").alias("wish")))
         asked = stages.store(units.join(wish, "unit", "left"))
