@@ -359,12 +359,15 @@ def store_log(spark: SparkSession, log: DataFrame, url: str, table: str = TICKET
 
 
 def ticket_log_db_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None,
-                            table: str = TICKET_LOG_TABLE, partitions: int = 8) -> DataFrame:
-    """Store the raw log in a database table and read it back in parallel ranges of objectid."""
+                            table: str = TICKET_LOG_TABLE) -> DataFrame:
+    """Store the raw log in a database table and read it back in parallel ranges of time.
+
+    Ranges of tickets would be uneven: one ticket may hold a large share of the log.
+    """
     from etlkit.sources.jdbc import embedded_url, jdbc_table_scan
     url = url or embedded_url("etlkit")
     store_log(spark, _log(spark, tables_dir), url, table)
-    back = jdbc_table_scan(spark, url, table, "objectid", partitions)
+    back = jdbc_table_scan(spark, url, table, "restime")
     return back.select("objectid", "restime", "fieldname", "fieldvalue")
 
 

@@ -309,8 +309,8 @@ def weather_load_job(spark: SparkSession, tables_dir: str, url: str | None = Non
     messages_of(readings).write.mode("overwrite").parquet(os.path.join(base, "messages"))
     typed_reload(spark, loadable, url, table, READING_SQL_TYPES, READING_SPARK_TYPES,
                  key=READING_KEY)
-    return jdbc_table_scan(spark, url, table).select("service", "date_time", "city",
-                                                    "temperature")
+    return jdbc_table_scan(spark, url, table, "date_time").select("service", "date_time", "city",
+                                                                 "temperature")
 
 
 def readings_db_append(spark: SparkSession, tables_dir: str, url: str | None = None,
