@@ -185,3 +185,12 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, documents, scratch_di
             assert set(texts) == {*range(60), 103}
             assert texts[103] == "write to <email> please, dear reader of lists"
     assert {r.doc_id for r in docs.select("doc_id").collect()} == {*range(60), 103}
+
+
+def test_one_row_stays_of_each_class_whatever_its_id(spark, documents, scratch_dir):
+    import corpus_pipeline
+    texts = [f"some plain words about subject {i} and nothing else" for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2]),
+            (None, texts[3]), (9, texts[3]), (8, texts[3]), (7, texts[4])]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(rows), scratch_dir).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 7, 8, 7]))
