@@ -194,3 +194,11 @@ def test_one_row_stays_of_each_class_whatever_its_id(spark, documents, scratch_d
             (None, texts[3]), (9, texts[3]), (8, texts[3]), (7, texts[4])]
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(rows), scratch_dir).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 7, 8, 7]))
+
+
+def test_documents_with_letters_stay_where_no_language_is_named(spark, documents, scratch_dir):
+    import corpus_pipeline
+    docs = documents([(1, "plain words"), (2, "12 é"), (3, "漢"), (4, "12 !"), (5, ""), (6, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
