@@ -49,8 +49,8 @@ def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, rounds: int
                     slack: float = 0.03, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Deal documents to ``shards`` shards whose row counts differ by one at most.
 
-    Documents are linked by equal texts and by common lines: by the least and the greatest hash of
-    their lines. Equal texts form a unit, cut where it exceeds an eighth of a shard. In each round
+    Documents are linked by equal texts and by every line of 20 or more characters that they have
+    in common. Equal texts form a unit, cut where it exceeds an eighth of a shard. In each round
     a unit asks for the shard where most of its neighbours are, and goes there with the chance
     that the shard's free capacity (``slack`` over the mean) gives to all who ask. Neighbours
     are counted per line and shard, so no pair of documents is ever formed.
@@ -64,7 +64,7 @@ def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, rounds: int
     rows = stages.store(df.select(
         F.col(id_col), (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same"),
-        F.array_min(lines).alias("least"), F.array_max(lines).alias("most"),
+        F.array_distinct(lines).alias("lines"),
         F.monotonically_increasing_id().alias("row")))
     total = rows.count()
     largest = max(1, total // (8 * shards))
@@ -78,10 +78,10 @@ def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, rounds: int
     units = stages.store(rows.groupBy("unit").agg(F.count("*").alias("n")).withColumn(
         "shard", F.pmod(F.xxhash64(F.lit(0), "unit"), F.lit(shards)).cast("int")))
     links = stages.store(
-        rows.select("unit", F.explode(F.array_distinct(F.array("same", "least", "most"))).alias("hub"))
-        .filter("hub is not null").distinct())
-    # A line may be in most documents. At most 3000 hubs have more than a thousandth of the rows, so
-    # what is known of those is broadcast, and their links stay spread over all tasks.
+        rows.select("unit", F.explode(F.array_union(F.array("same"), "lines")).alias("hub")).distinct())
+    # A line may be in most documents. At most 1000 hubs for each link of a mean document have more than
+    # a thousandth of the rows, so what is known of those is broadcast, and their links stay spread
+    # over all tasks.
     sizes = links.groupBy("hub").count().filter("count > 1")
     often = F.col("count") > total // 1000
     marked = links.join(F.broadcast(sizes.filter(often).select("hub", F.lit(True).alias("often"))),

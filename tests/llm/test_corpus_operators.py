@@ -107,6 +107,20 @@ def test_shards_are_even_and_keep_equal_texts(documents, stages):
     assert sharding.shard_documents(documents([]), stages).count() == 0
 
 
+def pairs_together(out):
+    """The share of the pairs (0, 1), (2, 3) and so on whose documents are in one shard."""
+    shard = out.set_index("doc_id").shard.sort_index().to_numpy()
+    return (shard[::2] == shard[1::2]).mean()
+
+
+def test_any_common_line_links_documents(documents, stages):
+    own = "made-up line {} that only document {} has"
+    rows = [(i, "\n".join([*(own.format(k, i) for k in range(12)), f"made-up line that pair {i // 2} shares"]))
+            for i in range(120)]
+    out = sharding.shard_documents(documents(rows), stages, shards=6, slack=1.0).toPandas()
+    assert pairs_together(out) > 0.5
+
+
 def vectors(spark, n=700, size=12):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(n, size)) + 2 * rng.normal(size=(10, size))[rng.integers(0, 10, n)]
