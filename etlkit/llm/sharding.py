@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +12,12 @@ from etlkit.llm.common import Stages
 def _settle(rows: DataFrame, shards: int, total: int, parts: int = 64) -> DataFrame:
     """Move the fewest rows that make shard sizes differ by one at most, and number the slots.
 
-    Slots follow the units' order, so that what has to leave a full shard are neighbours. They come
-    from counts per part of a shard: no task sorts a whole shard.
+    Slots follow the units' order, those without links (``loose``) last, so that they leave a full
+    shard first and then neighbours do. Slots come from counts per part of a shard: no task sorts a
+    whole shard.
     """
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("unit"), F.lit(parts)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("unit"), F.lit(parts))
+                           + F.when(F.col("loose"), parts).otherwise(0))
     below = Window.partitionBy("shard").orderBy("part")
     counts = (rows.groupBy("shard", "part").agg(F.count("*").alias("n"))
               .withColumn("below", F.sum("n").over(below) - F.col("n")))
@@ -45,15 +48,31 @@ def _settle(rows: DataFrame, shards: int, total: int, parts: int = 64) -> DataFr
                           "slot": F.when(F.col("move").isNull(), F.col("slot")).otherwise(slot)}))
 
 
-def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, rounds: int = 4,
-                    slack: float = 0.03, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def grant_moves(flow: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """For each shard, the share of the rows that ask for it (``flow``, from and to) that may enter.
+
+    What leaves a shard makes room in it, so full shards exchange rows, also in a ring of several.
+    """
+    asked = flow.sum(axis=0)
+    share = np.ones(len(flow))
+    while True:
+        room = np.maximum(free, 0) + flow @ share
+        new = np.minimum(share, room / np.maximum(asked, 1))
+        if (share - new).max() < 1e-4:
+            return new
+        share = new
+
+
+def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, slack: float = 0.03,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Deal documents to ``shards`` shards whose row counts differ by one at most.
 
     Documents are linked by equal texts and by every line of 20 or more characters that they have
     in common. Equal texts form a unit, cut where it exceeds an eighth of a shard. In each round
-    a unit asks for the shard where most of its neighbours are, and goes there with the chance
-    that the shard's free capacity (``slack`` over the mean) gives to all who ask. Neighbours
-    are counted per line and shard, so no pair of documents is ever formed.
+    a unit asks for the shard that holds the largest shares of its neighbours. Units without links
+    give way, so only linked ones use up a shard's capacity (``slack`` over the mean), and rows that
+    leave make room for others. Rounds go on until hardly a row moves, or no fewer want to.
+    Neighbours are counted per line and shard, so no pair of documents is ever formed.
 
     Returns ``id_col``, ``size`` (UTF-8 bytes and 8), ``text_crc32``, ``shard``, ``slot`` (gapless
     from 0). A NULL text counts as empty. Repeated rows each get a slot; an empty table gives none.
@@ -90,26 +109,36 @@ def shard_documents(df: DataFrame, stages: Stages, shards: int = 24, rounds: int
         marked.filter("often is null").join(sizes.filter(~often).select("hub"), "hub")
         .withColumn("often", F.lit(False))))
     capacity = (1 + slack) * total / shards
-    for turn in range(rounds):
+    few, fewest, idle, turn = total // 1000, total + 1, 0, 0
+    while idle < 3:
         seats = links.join(units, "unit")
+        # A hash decides between equal shards, the same for all neighbours, so that none is favoured.
         best = (seats.groupBy("often", "hub", "shard").agg(F.sum("n").alias("near"))
-                .groupBy("often", "hub").agg(F.max(F.struct("near", "shard")).alias("top")))
+                .withColumn("tie", F.xxhash64("hub", "shard")).groupBy("often", "hub")
+                .agg(F.max(F.struct("near", "tie", "shard")).alias("top"), F.sum("near").alias("all"))
+                .select("often", "hub", "top.shard", "top.tie",
+                        (F.col("top.near") * (1 << 20) / F.col("all")).cast("long").alias("near")))
         near = (links.filter("often").join(F.broadcast(best.filter("often")), ["often", "hub"])
                 .unionByName(links.filter("not often").join(best.filter("not often"), ["often", "hub"])))
-        wish = (near.groupBy("unit", "top.shard").agg(F.sum("top.near").alias("near"))
-                .groupBy("unit").agg(F.max(F.struct("near", "shard")).alias("top"))
+        wish = (near.groupBy("unit", "shard").agg(F.sum("near").alias("near"), F.max("tie").alias("tie"))
+                .groupBy("unit").agg(F.max(F.struct("near", "tie", "shard")).alias("top"))
                 .select("unit", F.col("top.shard").alias("wish")))
-        asked = stages.store(units.join(wish, "unit", "left"))
-        moves = F.col("wish") != F.col("shard")
-        used = asked.groupBy("shard").agg(F.sum("n").alias("used"))
-        wanted = asked.filter(moves).groupBy("wish").agg(F.sum("n").alias("wanted"))
-        chance = (wanted.join(used, F.col("wish") == F.col("shard"), "left")
-                  .select("wish", ((capacity - F.coalesce("used", F.lit(0))) / F.col("wanted"))
-                          .alias("chance")))
+        asked = stages.store(units.select("unit", "n", "shard").join(wish, "unit", "left"))
+        flow = np.zeros((shards, shards))
+        wishes = asked.filter("wish is not null").groupBy("shard", "wish").agg(F.sum("n").alias("n"))
+        for r in wishes.collect():
+            flow[r["shard"], r["wish"]] = r["n"]
+        used = flow.sum(axis=1)
+        np.fill_diagonal(flow, 0)
+        share = grant_moves(flow, (1 + slack) * total / shards - used)
         draw = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        units = stages.store(asked.join(F.broadcast(chance), "wish", "left").select(
-            "unit", "n", F.when(moves & (draw < F.col("chance")), F.col("wish"))
-            .otherwise(F.col("shard")).alias("shard")))
+        granted = draw < F.get(F.array(*map(F.lit, share.tolist())), F.col("wish"))
+        units = asked.select("unit", "n", F.col("wish").isNull().alias("loose"),
+                             F.when(granted, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
+        if (flow @ share).sum() <= few:
+            break
+        idle = 0 if flow.sum() < 0.99 * fewest else idle + 1
+        fewest, turn = min(fewest, flow.sum()), turn + 1
     placed = stages.store(rows.select(id_col, "size", "text_crc32", "unit", "row")
-                          .join(units.select("unit", "shard"), "unit"))
+                          .join(units.select("unit", "shard", "loose"), "unit"))
     return _settle(placed, shards, total).select(id_col, "size", "text_crc32", "shard", "slot")

@@ -121,6 +121,14 @@ def test_any_common_line_links_documents(documents, stages):
     assert pairs_together(out) > 0.5
 
 
+def test_linked_documents_meet_though_all_shards_are_full(documents, stages):
+    rows = [(i, f"made-up line that pair {i // 2} shares\n{i}") for i in range(600)]
+    out = sharding.shard_documents(documents(rows), stages, shards=8).toPandas()
+    assert pairs_together(out) > 0.7
+    ring = np.roll(np.diag([5.0, 9.0, 7.0]), 1, axis=1)
+    assert sharding.grant_moves(ring, np.zeros(3)) @ ring.sum(axis=0) == pytest.approx(15, abs=0.1)
+
+
 def vectors(spark, n=700, size=12):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(n, size)) + 2 * rng.normal(size=(10, size))[rng.integers(0, 10, n)]
