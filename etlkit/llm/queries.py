@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlkit.llm import (language_id, lattice_model, mixing, near_duplicates, packing,
-                        partition_search, personal_data, pivot_search, sharding, token_counts)
+from etlkit.llm import (language_id, lattice_model, mixing, near_duplicates, near_fingerprints,
+                        packing, partition_search, personal_data, pivot_search, ranked_search,
+                        sharding, token_counts, vector_codes)
 from etlkit.llm.common import Stages
 from etlkit.session import read_table
 
@@ -103,3 +104,22 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lattice_model.score_documents(docs.withColumn("held_out", held_out), ~held_out,
                                          tokenizer("piece_bpe_32k.model"),
                                          Stages(spark, "document_likelihoods"))
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in eight bytes, with the error that this costs it and its label."""
+    return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"),
+                                         Stages(spark, "vector_part_codes"))
+
+
+def near_fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the component of those within three bits of one another."""
+    return near_fingerprints.near_components(read_table(spark, tables_dir, "documents"),
+                                             Stages(spark, "near_fingerprint_components"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"),
+                                        read_table(spark, tables_dir, "benchmark"),
+                                        Stages(spark, "ranked_documents"))
