@@ -43,8 +43,8 @@ def text_chunks(texts: list[str], most_chars: int = 2_000_000) -> Iterator[slice
 class WordCache(dict):
     """What ``encode`` returns for each distinct word, kept between documents of a task.
 
-    ``encode`` takes a list of words. The cache starts anew at ``most`` words, so that its
-    memory stays bounded however many different words a corpus has.
+    ``encode`` takes a list of words. At ``most`` words the cache keeps only those needed next,
+    so that its memory stays bounded however many different words a corpus has.
     """
 
     def __init__(self, encode: Callable[[list[str]], list], most: int = 400_000):
@@ -59,6 +59,8 @@ class WordCache(dict):
     def learn(self, words: set[str]) -> None:
         """Encode what is new among ``words`` in one go."""
         if len(self) > self.most:
+            needed = {w: self[w] for w in words if w in self}
             self.clear()
+            self.update(needed)
         if missing := [w for w in words if w not in self]:
             self.update(zip(missing, self.encode(missing)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -11,9 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlkit.llm.common import text_chunks
-
 UNKNOWN = "und"
+NO_LETTER = re.compile(r"[\W\d_]")
 
 
 @cache
@@ -22,6 +22,25 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
+def slices(texts: list[str], most: int = 250_000) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Texts in groups of about ``most`` characters, each with its position. Long ones are cut between words."""
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            gap = NO_LETTER.search(text, start + most)
+            end = gap.start() if gap else len(text)
+            owners.append(i)
+            parts.append(text[start:end])
+            size += end - start
+            start = end
+            if size >= most:
+                yield np.array(owners), parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield np.array(owners), parts
+
+
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the lower-cased trigrams around each letter, and the text that each belongs to.
 
@@ -68,20 +87,24 @@ class LanguageFilters:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and score of each text; ties go to the first name in order."""
-        keys, owner = trigrams(texts)
-        total = np.bincount(owner, minlength=len(texts))
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
-        places = slots(keys, len(self.rows), self.hashes)
-        held = self.rows[places[0]]
-        for more in places[1:]:
-            held &= self.rows[more]
-        share = np.zeros((len(self.languages), len(texts)))
-        for i in range(len(self.languages)):
-            bit = np.uint8(1 << i % 8)
-            hits = np.bincount(owner, (held[:, i // 8] & bit) > 0, minlength=len(texts))
-            false = np.mean((self.rows[:, i // 8] & bit) > 0) ** self.hashes
-            share[i] = (hits / np.maximum(total, 1) - false) / (1 - false)
+        total = np.zeros(len(texts))
+        hits = np.zeros((len(self.languages), len(texts)))
+        for owners, parts in slices(texts):
+            keys, part = trigrams(parts)
+            owner = owners[part]
+            total += np.bincount(owner, minlength=len(texts))
+            places = slots(keys, len(self.rows), self.hashes)
+            held = self.rows[places[0]]
+            for more in places[1:]:
+                held &= self.rows[more]
+            for i in range(len(self.languages)):
+                own = (held[:, i // 8] & np.uint8(1 << i % 8)) > 0
+                hits[i] += np.bincount(owner, own, minlength=len(texts))
+        bits = np.unpackbits(self.rows, axis=1, bitorder="little")[:, :len(self.languages)]
+        false = bits.mean(axis=0)[:, None] ** self.hashes
+        share = (hits / np.maximum(total, 1) - false) / (1 - false)
         best = share.argmax(axis=0)
         score = np.clip(share.max(axis=0), 0, 1)
         return [(self.languages[b], float(s)) if n else (UNKNOWN, 0.0)
@@ -99,9 +122,8 @@ def learn_filters(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang", sort=False)["text"]:
-                texts = own.tolist()
-                for part in text_chunks(texts):
-                    grams, n = np.unique(trigrams(texts[part])[0], return_counts=True)
+                for _, parts in slices(own.tolist(), most=2_000_000):
+                    grams, n = np.unique(trigrams(parts)[0], return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
     rows = df.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
@@ -128,10 +150,7 @@ def identify_language(df: DataFrame, filters: LanguageFilters, text_col: str = "
     """
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        own, out = texts.fillna("").tolist(), []
-        for part in text_chunks(own):
-            out += filters.predict(own[part])
-        return pd.DataFrame(out, columns=["lang_pred", "score"])
+        return pd.DataFrame(filters.predict(texts.fillna("").tolist()), columns=["lang_pred", "score"])
 
     found = df.withColumn("__language", predict(F.col(text_col)))
     return found.withColumns({c: F.col(f"__language.{c}") for c in ("lang_pred", "score")}

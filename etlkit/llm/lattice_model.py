@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from etlkit.llm.byte_words import word_lists
 from etlkit.llm.common import Stages
 
 #: Stands for the end of a text among its words; white space is never part of a word.
@@ -168,12 +169,13 @@ def score_documents(df: DataFrame, learn: Column, vocabulary: str, stages: Stage
     words in ``steps`` steps, and into itself as one piece where training has it. Known words give up
     ``discount`` of each count for the pieces, so the probabilities of all words add up to at most 1.
 
-    Returns the columns of ``df`` but the text, with ``n_tokens`` (words and the end), ``n_known`` (those
+    Returns the columns of ``df`` but the text and those named like the new ones, with ``n_tokens`` (words and the end), ``n_known`` (those
     seen in training), ``train_tokens``, ``base_score`` (add-one word counts) and ``score``. NULL counts
     as an empty text, which has only its end. Each row is scored by itself, repeated ones too.
 
     Words are counted over all rows. The word table meets the texts in two parts: words that make up
-    at least 1 in ``most_frequent`` tokens, so at most that many, are broadcast; the rest are joined.
+    at least 1 in ``most_frequent`` tokens, so at most that many, are summed where the text is read; only
+    the rest are sent and joined.
     """
     tokens = df.select(learn.cast("long").alias("learn"), F.explode(words_of(F.col(text_col))).alias("word"))
     counts = stages.store(tokens.groupBy("word").agg(F.count("*").alias("n"), F.sum("learn").alias("c")))
@@ -208,21 +210,36 @@ def score_documents(df: DataFrame, learn: Column, vocabulary: str, stages: Stage
     table = table.select("word", "n", (F.col("c") > 0).cast("long").alias("seen"),
                          F.log10(F.col("c") + 1).alias("base"), "score")
     often = F.col("n") >= max(1, n_all / most_frequent)
-    frequent, rare = table.filter(often).drop("n"), table.filter(~often).drop("n")
-
-    kept = [c for c in df.columns if c != text_col]
-    text_key = F.xxhash64(text_col).alias("__text")
-    tokens = df.select(*kept, text_key, F.explode(words_of(F.col(text_col))).alias("word"))
-    both = [tokens.join(F.broadcast(frequent), "word"),
-            tokens.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(rare, "word")]
-    sums = {"n_tokens": F.count("*"), "n_known": F.sum("seen"), "base": F.sum("base"),
-            "score": F.sum("score"), "ends": F.count(F.when(F.col("word") == END, 1))}
-    parts = [p.groupBy(*kept, "__text").agg(*(f.alias(c) for c, f in sums.items())) for p in both]
-    # Every row has one end, so the ends tell how often an equal row was counted.
-    total = parts[0].union(parts[1]).groupBy(*kept, "__text").agg(*(F.sum(c).alias(c) for c in sums))
-    n_tokens = F.expr("n_tokens div ends")
-    return (total.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("ends")))).select(
-        *kept, n_tokens.alias("n_tokens"), F.expr("n_known div ends").alias("n_known"),
+    # At most ``most_frequent`` rows.
+    frequent = table.filter(often).drop("n").toPandas()
+    places = {word.encode(): i for i, word in enumerate(frequent["word"])}
+    values = np.vstack([frequent[["seen", "base", "score"]].to_numpy(dtype=float), np.zeros(3)])
+
+    @F.pandas_udf("n_tokens long, seen double, base double, score double, rare array<string>")
+    def add_frequent(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            n_tokens, total, rare = 0, np.zeros(3), []
+            for words in (*word_lists((text or b"").lower()), [END.encode()]):
+                at = [places.get(word, -1) for word in words]
+                rare += [word.decode() for word, i in zip(words, at) if i < 0]
+                n_tokens += len(words)
+                total += values[at].sum(axis=0)
+            out.append((n_tokens, *total, rare))
+        return pd.DataFrame(out, columns=["n_tokens", "seen", "base", "score", "rare"])
+
+    added = {text_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    kept = [c for c in df.columns if c not in added]
+    rows = stages.store(df.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("key"),
+                                  add_frequent(F.col(text_col).cast("binary")).alias("own")))
+    rare = (rows.select("key", F.explode("own.rare").alias("word")).join(table.filter(~often), "word")
+            .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("seen", "base", "score"))))
+
+    def total(name: str) -> Column:
+        return F.col(f"own.{name}") + F.coalesce(rare[name], F.lit(0.0))
+
+    return rows.join(rare, "key", "left").select(
+        "row.*", F.col("own.n_tokens").alias("n_tokens"), total("seen").cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("ends") - n_tokens * float(np.log10(n + v + 1))).alias("base_score"),
-        (F.col("score") / F.col("ends")).alias("score")))
+        (total("base") - F.col("own.n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
+        total("score").alias("score"))

@@ -25,16 +25,43 @@ DELICATE = re.compile("[|.,\u0130-\U0010ffff]"
                       "(?:(?<=[^\\w \n][|.,])|(?<=_[.,])|(?<=[\u0130-\U0010ffff]))")
 
 
+#: Words of letters in lower case, which the tokenizer neither rewrites nor splits.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿа-яё]+")
+WORD_END = "</w>"
+
+
 @cache
 def word_encoder(tokenizer_file: str) -> WordCache:
-    """Ids of space-free words as little-endian 32-bit integers."""
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    """Ids of space-free words as little-endian 32-bit integers.
+
+    Plain words skip what the tokenizer does before it merges and go through it many at a time:
+    only the last piece of a word ends in ``WORD_END``.
+    """
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    tokenizer, merger = (Tokenizer.from_file(tokenizer_file) for _ in range(2))
+    merger.normalizer = normalizers.Sequence([])
+    merger.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
 
     def encode(words: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e)}I", *e.ids)
-                for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordCache(encode, most=1_000_000)
+        plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)] if ends.any() else []
+        out: list = [None] * len(words)
+        for first in range(0, len(plain), 10_000):
+            some = plain[first:first + 10_000]
+            lines = [" ".join(words[i] for i in some[at:at + 100]) for at in range(0, len(some), 100)]
+            ids = np.concatenate([np.array(e.ids, dtype="<u4")
+                                  for e in merger.encode_batch_fast(lines, add_special_tokens=False)])
+            data, edges = ids.tobytes(), [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()]
+            for i, start, end in zip(some, edges[:-1], edges[1:], strict=True):
+                out[i] = data[start:end]
+        others = [i for i, ids in enumerate(out) if ids is None]
+        for i, e in zip(others, tokenizer.encode_batch_fast([words[i] for i in others],
+                                                            add_special_tokens=False)):
+            out[i] = struct.pack(f"<{len(e)}I", *e.ids)
+        return out
+    return WordCache(encode, most=300_000)
 
 
 def split_words(text: str) -> list[str]:
@@ -64,19 +91,27 @@ class SequencePacker:
     An example needs tokens, one segment and loss-bearing tokens. Of the examples that fit, the one
     whose needs have the largest dot product with what is left of the limits goes next. Where none
     fits whole, the best one is cut to fill the gap; its rest waits on.
+
+    A sequence is started once more than ``pool`` examples wait that can fill it, or so many that its
+    segments run out first.
     """
 
     def __init__(self, tokens: int, segments: int, loss_tokens: int, pool: int = 256):
         self.limits = np.array([tokens, segments, loss_tokens], dtype=float)
         self.pool = pool
         self.waiting: list[list] = []
-        self.needs = np.zeros((0, 3))
+        self.needs = np.zeros((pool + segments + 2, 3))
+        self.tokens = 0
 
     def add(self, doc: int, ids: bytes, prompt_tokens: int) -> Iterator[tuple]:
         """Take an example; yield the pieces of every sequence that became full."""
-        self.waiting.append([doc, ids, prompt_tokens, 0])
-        self.needs = np.vstack([self.needs, self._need(self.waiting[-1])])
-        while len(self.waiting) > self.pool or self.needs[:, 0].sum() > self.pool * self.limits[0]:
+        example = [doc, ids, prompt_tokens, 0]
+        self.needs[len(self.waiting)] = self._need(example)
+        self.waiting.append(example)
+        self.tokens += len(ids) // 4
+        while (self.tokens >= self.limits[0] and len(self.waiting) > self.pool
+               or len(self.waiting) > self.pool + self.limits[1]
+               or self.tokens > self.pool * self.limits[0]):
             yield self._fill()
 
     def finish(self) -> Iterator[tuple]:
@@ -91,27 +126,29 @@ class SequencePacker:
     def _fill(self) -> list[tuple]:
         left, pieces, offset = self.limits.copy(), [], 0
         while self.waiting and left.min() > 0:
-            value = (self.needs / self.limits) @ (left / self.limits)
-            fits = (self.needs <= left).all(axis=1)
+            needs = self.needs[:len(self.waiting)]
+            value = needs @ (left / self.limits ** 2)
+            fits = (needs <= left).all(axis=1)
             at = int(np.argmax(np.where(fits, value, -1.0) if fits.any() else value))
             doc, ids, prompt, start = example = self.waiting[at]
-            length = int(min(self.needs[at, 0], left[0], max(0, prompt - start) + left[2]))
+            length = int(min(needs[at, 0], left[0], max(0, prompt - start) + left[2]))
             loss = max(0, start + length - max(start, prompt))
             pieces.append((doc, start, length, len(ids) // 4, loss, offset,
                            ids[4 * start:4 * (start + length)]))
             left -= (length, 1, loss)
             offset += length
             example[3] += length
+            self.tokens -= length
             if example[3] * 4 == len(ids):
-                del self.waiting[at]
-                self.needs = np.delete(self.needs, at, axis=0)
+                needs[at], self.waiting[at] = needs[-1], self.waiting[-1]
+                self.waiting.pop()
             else:
-                self.needs[at] = self._need(example)
+                needs[at] = self._need(example)
         return pieces
 
 
 def pack_examples(df: DataFrame, tokenizer_file: str, end_id: int, tokens: int = 4096,
-                  segments: int = 512, loss_tokens: int | None = None, id_col: str = "doc_id",
+                  segments: int = 1024, loss_tokens: int | None = None, id_col: str = "doc_id",
                   text_col: str = "text", prompt: Column | None = None) -> DataFrame:
     """Tokenize examples and pack them into sequences of at most ``tokens`` tokens.
 

@@ -54,6 +54,26 @@ def test_prompts_bear_no_loss_and_limits_hold_together(documents, tokenizers):
     assert out.loss_tokens.sum() == sum(i % 7 + 1 for i in range(60))
 
 
+@pytest.mark.parametrize("segments, loss, most", [(1024, None, 100), (10, None, 40), (1024, 30, 30)])
+def test_short_examples_fill_sequences_up_to_the_limit_that_binds(documents, tokenizers, segments, loss, most):
+    docs = documents([(i, "one two three") for i in range(1000)]).coalesce(1)
+    out = packing.pack_examples(docs, os.path.join(tokenizers, "word_bpe_49k.json"), 2, tokens=100,
+                                segments=segments, loss_tokens=loss)
+    filled = [r[1] for r in out.groupBy("sequence_id").agg(F.sum("length")).collect()]
+    assert sum(filled) == 4000 and sorted(filled)[1:] == [most] * (len(filled) - 1)
+
+
+def test_words_have_the_ids_of_the_whole_text(tokenizers):
+    from tokenizers import Tokenizer
+    file = os.path.join(tokenizers, "word_bpe_49k.json")
+    rng = np.random.default_rng(1)
+    # Invented words of plain letters, accents, digits and marks.
+    letters = list("abcdefgñßéíøяжё") + ["e\u0301", "1", "'s", "-", "İ", "<|endoftext|>", "漢"]
+    texts = [" ".join("".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(40)) for _ in range(200)]
+    ids = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(own, "<u4").tolist() for own in packing.encode_texts(texts, file)] == [e.ids for e in ids]
+
+
 def test_packing_nothing(documents, tokenizers):
     assert packing.pack_examples(documents([]), os.path.join(tokenizers, "word_bpe_49k.json"), 2).count() == 0
 
@@ -182,10 +202,23 @@ def test_likelihood_sums_all_segmentations(documents, stages, tokenizers):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), n)
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in words))
         assert -1000 < r.score < 0
+    clash = docs.withColumns({"word": F.lit("x"), "score": F.lit(1), "rare": F.lit(2)})
+    again = lattice_model.score_documents(clash, learn, os.path.join(tokenizers, "piece_bpe_32k.model"), stages,
+                                          most_frequent=3)
+    assert sorted(r.score for r in again.collect()) == pytest.approx(sorted(r.score for r in out))
     assert lattice_model.score_documents(docs.limit(0), learn, os.path.join(
         tokenizers, "piece_bpe_32k.model"), stages).count() == 0
 
 
+def test_long_texts_are_read_in_slices():
+    text = "Ein längerer Satz, der oft kommt. " * 20_000
+    parts = [part for _, some in language_id.slices(["", text, "kurz"], most=1000) for part in some]
+    assert "".join(parts) == text + "kurz" and max(map(len, parts)) < 1020
+    filters = language_id.LanguageFilters.build({"de": language_id.trigrams([text])[0][:50].tolist(), "en": [5]})
+    whole = filters.predict([text])
+    assert whole == filters.predict(["", text])[1:] and whole[0][0] == "de" and whole[0][1] > 0.9
+
+
 def test_bucket_is_the_checksum_of_the_id(spark):
     got = spark.range(50).select(language_id.bucket(F.col("id"), 7)).collect()
     assert [r[0] for r in got] == [zlib.crc32(str(i).encode()) % 7 for i in range(50)]
