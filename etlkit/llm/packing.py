@@ -61,7 +61,7 @@ def word_encoder(tokenizer_file: str) -> WordCache:
                                                             add_special_tokens=False)):
             out[i] = struct.pack(f"<{len(e)}I", *e.ids)
         return out
-    return WordCache(encode, most=300_000)
+    return WordCache(encode, most=200_000)
 
 
 def split_words(text: str) -> list[str]:
@@ -78,7 +78,7 @@ def split_words(text: str) -> list[str]:
 def encode_texts(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
     """Token ids of each text, four bytes each."""
     words = word_encoder(tokenizer_file)
-    for part in text_chunks(texts):
+    for part in text_chunks(texts, most_chars=500_000):
         split = [split_words(text) for text in texts[part]]
         words.learn(set().union(*split))
         for each in split:
@@ -186,6 +186,8 @@ def pack_examples(df: DataFrame, tokenizer_file: str, end_id: int, tokens: int =
                     full = []
             yield rows(full)
         yield rows(list(packer.finish()))
+        # The worker process lives on, its words needn't.
+        word_encoder(tokenizer_file).clear()
 
     examples = df.select(F.col(id_col).cast("long").alias("doc_id"),
                          F.coalesce(F.col(text_col), F.lit("")).alias("text"),
