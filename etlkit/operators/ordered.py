@@ -135,6 +135,23 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumns(out)
 
 
+def blocked_running_sum(df: DataFrame, keys: Sequence[str], block: str, order: Sequence[str],
+                        col: str, out: str = "total") -> DataFrame:
+    """Running total of ``col`` per key in ``order``, computed in two levels.
+
+    ``block`` is a non-decreasing function of ``order`` within a key. Each block is summed on its own,
+    the small table of block sums says where it starts, so one key may span any number of tasks.
+    """
+    part = [*keys, block]
+    local = df.repartition(*part)
+    sums = local.groupBy(*part).agg(F.sum(col).alias("__sum"))
+    before = F.sum("__sum").over(Window.partitionBy(*keys).orderBy(block)) - F.col("__sum")
+    own = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (local.withColumn("__own", F.sum(col).over(own))
+            .join(sums.select(*part, before.alias("__before")), part)
+            .withColumn(out, F.col("__before") + F.col("__own")).drop("__before", "__own"))
+
+
 def number_rows(df: DataFrame, coarse: Sequence[str], order: Sequence[str],
                 out: str = "position") -> DataFrame:
     """Number all rows from 1 without gaps, sorted by ``coarse`` and then ``order``.

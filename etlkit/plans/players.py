@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlkit.functions import lenient_float, lenient_int, lowercase, range_bucket
+from etlkit.operators.matching import connected_groups, within_edits
 from etlkit.operators.profiling import (infer_types, missing_profile, null_counts,
                                         profile_to_long)
-from etlkit.session import job_dir, read_table
+from etlkit.session import job_dir, read_table, run_dir
 
 # Columns read as integers and as reals; the rest stay text.
 INT_COLUMNS = ["id", "age", "overall", "potential", "value", "wage",
@@ -146,3 +147,19 @@ def player_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     store(with_age_group(cleaned), "age_categories")
     store(age_distribution(cleaned), "age_distribution")
     return cleaned
+
+
+def player_probable_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose names differ by at most two letters from another's of the same nationality.
+
+    Every spelling is compared once, whatever the number of players that share it. Matches chain.
+    """
+    spelled = _raw(spark, tables_dir).select(
+        "id", F.trim(F.lower("name")).alias("name"), F.lower("nationality").alias("nationality")).dropna()
+    folder = run_dir(spark, "player_probable_duplicates")
+    names = spelled.groupBy("nationality", "name").agg(F.min("id").alias("first"))
+    names.write.parquet(os.path.join(folder, "names"))
+    names = spark.read.parquet(os.path.join(folder, "names"))
+    shared = spelled.join(names, ["nationality", "name"]).filter("id != first").select("first", "id").distinct()
+    near = within_edits(names, ["nationality"], "name", "first")
+    return connected_groups(shared.union(near), os.path.join(folder, "groups"))

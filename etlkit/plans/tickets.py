@@ -21,7 +21,8 @@ from etlkit.functions import (STATUS_CODES, concat_label, epoch_to_timestamp, fo
                               recode, utc_date)
 from etlkit.operators.changelog import BLOCK, filter_fields, pivot_changes, state_timeline, \
     time_block
-from etlkit.operators.ordered import blocked_ordered, number_rows, ordered_concat
+from etlkit.operators.ordered import (blocked_ordered, blocked_running_sum, number_rows,
+                                      ordered_concat)
 from etlkit.session import job_dir, read_table
 
 # Field names of the log that the timeline tracks, and their output columns.
@@ -244,6 +245,49 @@ def ticket_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "status", "group_name").orderBy("position")
 
 
+def group_backlog_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open tickets of every support group after each second in which their number changes.
+
+    A timeline row adds its ticket to its group, the ticket's next row takes it away again. What
+    cancels out within a second is gone before the running totals, which span days block by block.
+    """
+    lasts = F.col("next_time").isNull() | (F.col("next_time") > F.col("restime"))
+    steps = F.array(F.struct(F.col("restime").alias("second"), F.lit(1).alias("step")),
+                    F.struct(F.col("next_time").alias("second"), F.lit(-1).alias("step")))
+    moves = (build_timeline(_log(spark, tables_dir))
+             .filter(lasts & ~F.col("status").isin(RESOLVED_STATUSES))
+             .select("group_name", F.inline(steps)).filter(F.col("second").isNotNull())
+             .groupBy("group_name", "second").agg(F.sum("step").alias("step")).filter("step != 0")
+             .withColumn("day", time_block(F.col("second"), DEFAULT_BLOCK_SECONDS)))
+    return blocked_running_sum(moves, ["group_name"], "day", ["second"], "step", "open_tickets").select(
+        "group_name", epoch_to_timestamp("second").alias("changed_at"), "open_tickets")
+
+
+def group_reach_by_period(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          log_rows: int = 14) -> DataFrame:
+    """Distinct tickets assigned to each group per month, quarter and year, from stored summaries.
+
+    One sketch of ticket ids per group and day is stored; every period merges the sketches of its
+    days, so the log is read once whatever is asked later. With 2^14 rows a sketch is off by about
+    0.8 % at most counts, and exact for small ones.
+    """
+    path = os.path.join(job_dir(spark, "group_reach_by_period", out_dir), "daily")
+    assigned = build_timeline(_log(spark, tables_dir)).filter(F.col("assigned") == 1)
+    (assigned.groupBy("group_name", utc_date(F.col("status_time")).alias("day"))
+     .agg(F.hll_sketch_agg("ticket_id", F.lit(log_rows)).alias("tickets"))
+     .write.mode("overwrite").parquet(path))
+    return reach_of_periods(spark.read.parquet(path))
+
+
+def reach_of_periods(daily: DataFrame) -> DataFrame:
+    """Merge daily sketches (group_name, day, tickets) into months, quarters and years."""
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("starts_on"))
+                        for p in ("month", "quarter", "year")])
+    return (daily.select("group_name", "tickets", F.inline(periods))
+            .groupBy("group_name", "period", "starts_on")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("tickets")).alias("tickets_approx")))
+
+
 def ticket_group_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between support groups on consecutive timeline rows, per (from, to) pair."""
     tl = build_timeline(_log(spark, tables_dir), neighbours=True)
@@ -285,19 +329,21 @@ def distinct_tickets_per_group_approx(spark: SparkSession, tables_dir: str) -> D
         F.count(F.lit(1)).alias("tickets_approx"))
 
 
-def breaches_of(tl: DataFrame, limits: DataFrame) -> DataFrame:
+def breaches_of(tl: DataFrame, limits: DataFrame, waiting: bool = False) -> DataFrame:
     """The timeline row on which each stay in a status passes that status's limit.
 
     A stay begins where the status changes. Its limit runs out on the row that covers the stay's
-    start plus the limit; a stay that ends earlier has no such row. ``tl`` comes with neighbours.
+    start plus the limit; a stay that ends earlier has no such row. A ticket's last row covers
+    all later times if ``waiting``, else only its own second. ``tl`` comes with neighbours.
     """
     begins = F.when(~F.col("prev_status").eqNullSafe(F.col("status")), F.col("restime"))
     order = [F.col(c).asc_nulls_first() for c in timeline_order()]
     stays = blocked_ordered(tl.withColumn("begin", begins), ["ticket_id"], BLOCK, order, carry=["begin"])
     own = limits.filter("limit_minutes >= 0").select("status", "limit_minutes")
     over = F.col("begin__carried") + F.col("limit_minutes").cast("bigint") * 60
+    before_next = F.coalesce(F.col("over_at") < F.col("next_time"), F.lit(waiting))
     return (stays.join(own, "status").withColumn("over_at", over)
-            .filter((F.col("restime") <= F.col("over_at")) & (F.col("over_at") < F.col("next_time"))))
+            .filter((F.col("restime") <= F.col("over_at")) & before_next))
 
 
 def ticket_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +384,7 @@ __all__ = [
     "ticket_change_pivot", "ticket_timeline", "ticket_labels", "ticket_history",
     "ticket_sla_breaches", "ticket_status_paths", "ticket_worklist", "ticket_status_hours", "status_duration_stats",
     "status_duration_quantiles_approx", "ticket_current_state", "group_assignments_daily",
-    "status_snapshot_monthly", "ticket_group_handoffs", "ticket_resolution_hours",
+    "group_backlog_curve", "group_reach_by_period", "status_snapshot_monthly", "ticket_group_handoffs", "ticket_resolution_hours",
     "ticket_reopen_counts", "distinct_tickets_per_group_approx", "ticket_history_job",
 ]
 
@@ -360,14 +406,15 @@ def store_log(spark: SparkSession, log: DataFrame, url: str, table: str = TICKET
 
 def ticket_log_db_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None,
                             table: str = TICKET_LOG_TABLE) -> DataFrame:
-    """Store the raw log in a database table and read it back in parallel ranges of time.
+    """Store the raw log in a database table and read it back in parallel ranges of tickets.
 
-    Ranges of tickets would be uneven: one ticket may hold a large share of the log.
+    The ranges hold about as many rows each. A ticket with a large share of the log has one to itself.
     """
-    from etlkit.sources.jdbc import embedded_url, jdbc_table_scan
+    from etlkit.sources.jdbc import embedded_url, jdbc_even_scan
     url = url or embedded_url("etlkit")
-    store_log(spark, _log(spark, tables_dir), url, table)
-    back = jdbc_table_scan(spark, url, table, "restime")
+    log = _log(spark, tables_dir)
+    store_log(spark, log, url, table)
+    back = jdbc_even_scan(spark, url, table, "objectid", log)
     return back.select("objectid", "restime", "fieldname", "fieldvalue")
 
 

@@ -15,8 +15,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etlkit.functions import (compact_number, format_utc, json_number, kelvin_to_celsius,
-                              threshold_class, truncate_seconds, utc_date)
+from etlkit.functions import (compact_number, format_utc, json_fields, json_number,
+                              kelvin_to_celsius, threshold_class, truncate_seconds, utc_date)
+from etlkit.operators.ordered import blocked_ordered
 from etlkit.session import job_dir, read_table
 
 CELSIUS_PROVIDER = "Yandex"
@@ -155,6 +156,37 @@ def weather_provider_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("lag") > 3_600_000_000).cast("bigint").alias("late"))
 
 
+def provider_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of neighbouring failed responses per provider, with its start, end and length.
+
+    Failed responses between two good ones carry the same last good response. It is carried from day
+    to day, so that two providers use many tasks.
+    """
+    order = F.struct("fetched_at", "response_id")
+    readings = readings_of(_responses(spark, tables_dir)).select(
+        "service", "fetched_at", "response_id", F.col("temperature").isNull().alias("failed"),
+        F.when(F.col("temperature").isNotNull(), order).alias("good"), utc_date("fetched_at").alias("day"))
+    runs = blocked_ordered(readings.repartition("service", "day"), ["service"], "day",
+                           [F.col("fetched_at"), F.col("response_id")], carry=["good"], lead=["fetched_at"])
+    return runs.filter("failed").groupBy("service", "good__carried").agg(
+        F.min(order).alias("first"), F.max_by("fetched_at__next", order).alias("recovered_at"),
+        F.count(F.lit(1)).alias("failed")).select(
+        "service", F.col("first.response_id").alias("first_response_id"),
+        F.col("first.fetched_at").alias("started_at"), "recovered_at", "failed")
+
+
+def provider_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path and type of value in the providers' bodies: how common it is and when it was seen."""
+    responses = _responses(spark, tables_dir).dropDuplicates(["response_id"]).select(
+        "service", utc_date("fetched_at").alias("day"), json_fields("body").alias("fields"))
+    totals = responses.groupBy("service").agg(F.count(F.lit(1)).alias("total"))
+    found = responses.select("service", "day", F.inline("fields")).groupBy("service", "path", "type").agg(
+        F.count(F.lit(1)).alias("responses"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return found.join(totals, "service").select(
+        "service", "path", "type", "responses", (F.col("responses") / F.col("total")).alias("share"),
+        "first_day", "last_day")
+
+
 def split_conflicts(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable readings, quarantined readings) by key uniqueness."""
     w_counts = readings.groupBy(*READING_KEY).agg(F.count(F.lit(1)).alias("__n"))
@@ -345,6 +377,32 @@ def readings_db_append(spark: SparkSession, tables_dir: str, url: str | None = N
     return jdbc_table_scan(spark, url, table, "response_id").select(*READING_COLUMNS)
 
 
+LOADED_TABLE, LEDGER_TABLE = "WEATHER_READINGS_LOADED", "WEATHER_LOADS"
+
+
+def load_landed_days(spark: SparkSession, responses: DataFrame, url: str, table: str = LOADED_TABLE,
+                     ledger: str = LEDGER_TABLE) -> DataFrame:
+    """Load the readings of every landed day into a database table exactly once; report each day.
+
+    A load that broke off is simply repeated: days in the ledger are skipped, others start afresh.
+    Returns per UTC day the responses ``received`` (copies included), the rows ``stored`` in the table
+    and the finished ``loads`` in the ledger.
+    """
+    from etlkit.sources.jdbc import jdbc_query_scan, load_parts_once, quote
+    day = utc_date(F.col("landed_at")).alias("landed_day")
+    readings = readings_of(responses).select(*READING_COLUMNS, day)
+    load_parts_once(spark, readings, url, table, ledger, "landed_day",
+                    {"response_id": "BIGINT", **READING_SQL_TYPES, "landed_day": "DATE"})
+    held = quote(spark, url, "landed_day")
+    stored, loads = (jdbc_query_scan(spark, url, f"SELECT {held} AS {name}_day, COUNT(*) AS {name} "
+                                                 f"FROM {source} GROUP BY {held}").toDF("day", name)
+                     for name, source in (("stored", table), ("loads", ledger)))
+    received = responses.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("received"))
+    zero = F.lit(0).cast("bigint")
+    return received.join(stored, "day", "left").join(loads, "day", "left").select(
+        "day", "received", *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("stored", "loads")])
+
+
 # --- fetching -------------------------------------------------------------------------
 
 # Where each provider answers for a latitude and longitude; keys are added on request.
@@ -425,3 +483,33 @@ def weather_poll_job(spark: SparkSession, tables_dir: str, fetchers: dict,
     one_poll = readings.withColumns({"run_id": F.lit(0), "response_id": F.lit(0)})
     store(messages_of(one_poll).drop("run_id"), "messages")
     return read.select("city", "service", "url", "fetched_at", "body", "temperature")
+
+
+CITY_ADDRESS = "https://api.openweathermap.org/data/2.5/weather?q="
+
+
+def weather_city_check_job(spark: SparkSession, tables_dir: str, fetch, out_dir: str | None = None,
+                           partitions: int | None = None) -> DataFrame:
+    """Ask one provider about every city by its name and write warm and cold cities apart.
+
+    ``fetch`` takes the request row, with the address in ``url``, and returns (status, body);
+    :func:`city_fetcher` adds the key. Cities without a usable answer have no temperature and no class.
+    """
+    from etlkit.session import run_dir
+    from etlkit.sources.http import http_fetch
+    name = F.url_encode("city")
+    for java, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        name = F.replace(name, F.lit(java), F.lit(plain))
+    cities = read_table(spark, tables_dir, "weather_cities").select(
+        "city", F.concat(F.lit(CITY_ADDRESS), name).alias("url"))
+    answers = http_fetch(cities, fetch, partitions)
+    target = run_dir(spark, "weather_city_check_job", out_dir)
+    with_temp_class(answers.select("city", "url", temperature_c(F.lit(KELVIN_PROVIDER), F.col("body"))
+                                   .alias("temperature"))).write.partitionBy("temp_class").parquet(target)
+    return spark.read.schema("city string, url string, temperature double, temp_class string").parquet(target)
+
+
+def city_fetcher(key: str):
+    """Request the address of a row with the provider's key as parameter ``appid``."""
+    from etlkit.sources.http import get_address
+    return lambda row: get_address(f"{row['url']}&appid={key}")

@@ -81,6 +81,13 @@ def test_workbook_without_references(spark, scratch_dir):
         excel.read_workbooks(spark, scratch_dir, ["a", "missing"]).collect()
 
 
+def test_cell_text_has_no_phonetic_hints(spark, scratch_dir):
+    text = "<is><t>東</t><rPh><t>トウ</t></rPh></is>", "<is><r><t>東</t></r><r><t>京</t></r><rPh><t>キョウ</t></rPh></is>"
+    workbook(f"{scratch_dir}/a.xlsx", '<row><c t="str"><v>a</v></c></row>'
+             + "".join(f'<row><c t="inlineStr">{own}</c></row>' for own in text))
+    assert [r.a for r in excel.read_workbooks(spark, scratch_dir, ["a"]).orderBy("sheet_row").collect()] == ["東", "東京"]
+
+
 def test_columns_take_the_type_of_all_their_cells(spark, scratch_dir):
     workbook(f"{scratch_dir}/a.xlsx", SHEET)
     rows = excel.read_workbooks(spark, scratch_dir, ["a", "day"], with_kinds=True)

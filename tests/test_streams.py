@@ -1,11 +1,13 @@
 """Streams after a restart, with and without new files. Responses are made up for the tests."""
 
 import datetime as dt
+import time
 
 import pytest
 
 from etlkit.plans import weather
-from etlkit.streaming import jobs
+from etlkit.sources.http import paced
+from etlkit.streaming import jobs, overdue, polling
 
 SCHEMA = ("response_id long, run_id long, city string, service string, fetched_at timestamp, "
           "landed_at timestamp, body string")
@@ -114,3 +116,71 @@ def test_a_poll_keeps_errors_and_writes_one_message(spark, scratch_dir):
         ("OpenWeather", '{"cod":401}', None, "lat=1.500000&lon=-2.000000")}
     messages = spark.read.parquet(f"{scratch_dir}/out/*/messages").collect()
     assert len(messages) == 1 and messages[0].message.count("\n") == 2
+
+
+LOG = "objectid long, restime long, fieldname string, fieldvalue string"
+MINUTE = 60
+
+
+def test_overdue_stays_are_reported_once_and_withdrawn(spark, landing):
+    land, files, folder = landing
+    schema = spark.createDataFrame([], LOG).schema
+    limits = spark.createDataFrame([("new", 10), ("work", 100), ("done", None)], "status string, limit_minutes int")
+
+    def reports():
+        out = overdue.watch_overdue(spark, files, schema, limits, f"{folder}/store", f"{folder}/checkpoint")
+        return sorted((r.ticket_id, int(r.since.timestamp()) // MINUTE, int(r.overdue_at.timestamp()) // MINUTE,
+                       r.status, r.group_name) for r in out.collect())
+
+    def steps():
+        return sorted((r.ticket_id, r.step) for r in spark.read.parquet(f"{folder}/store/reports").collect())
+    land("1", [(1, 0, "status", "new"), (1, 5 * MINUTE, "gname2", "L1"), (2, 0, "status", "new"),
+               (2, 10 * MINUTE, "status", "done")], LOG)
+    assert reports() == []
+    # Only the clock moves, by a change of another ticket's comment: ticket 1 still waits.
+    land("2", [(3, 11 * MINUTE, "comment", "hello")], LOG)
+    late = [(1, 0, 10, "new", "L1")]
+    assert reports() == late and reports() == late and steps() == [(1, 1)]
+    # Ticket 1 moves on, which changes nothing about the report; ticket 2 comes up through a late row.
+    land("3", [(1, 20 * MINUTE, "status", "done"), (2, -5 * MINUTE, "status", "new")], LOG)
+    assert reports() == [*late, (2, -5, 5, "new", "")] and steps() == [(1, 1), (2, 1)]
+    # A late row shows that ticket 1 was in work all along.
+    land("4", [(1, 8 * MINUTE, "status", "work")], LOG)
+    assert reports() == [(2, -5, 5, "new", "")] and steps() == [(1, -1), (1, 1), (2, 1)]
+
+
+def test_polls_ask_again_but_never_for_stored_answers(spark, landing):
+    land, files, folder = landing
+    schema = spark.createDataFrame([], "run_id long, city string").schema
+    # Made-up answers: the first is an error, then a temperature; one provider stays silent.
+    bodies = {1: '{"cod":401}', 2: '{"fact":{"temp":7}}', 3: '{"fact":{"temp":8}}'}
+    asked = []
+
+    def ask(requests):
+        rows = [r for r in requests.collect() if r.service == "Yandex"]
+        asked.extend((r.run_id, r["try"]) for r in rows)
+        if len(asked) == 2:
+            raise InterruptedError("made-up stop")
+        return spark.createDataFrame([(r.run_id, r.city, r.service, START, bodies[r["try"]]) for r in rows],
+                                     polling.ANSWER_TYPES)
+
+    def poll():
+        out = polling.poll_providers(spark, files, schema, ask, f"{folder}/store", f"{folder}/checkpoint")
+        return sorted((r.run_id, r.service, r.answers, r.temperature) for r in out.collect())
+    land("1", [(1, "A")], "run_id long, city string")
+    with pytest.raises(Exception, match="made-up stop"):
+        poll()
+    expected = [(1, "OpenWeather", 0, None), (1, "Yandex", 2, 7.0)]
+    assert poll() == expected and poll() == expected
+    assert asked == [(1, 1), (1, 2), (1, 2)]
+
+
+def test_requests_keep_their_distance():
+    times = []
+    fetch = paced(lambda row: times.append((row["service"], time.monotonic())), 20, "service")
+    for i in range(8):
+        fetch({"service": "ab"[i % 2]})
+    for service in "ab":
+        own = [t for s, t in times if s == service]
+        assert min(b - a for a, b in zip(own[:-1], own[1:])) > 0.045
+    assert times[-1][1] - times[0][1] < 0.3
