@@ -1,4 +1,4 @@
-"""Join documents whose word n-grams overlap: a MinHash forest proposes, exact sets decide."""
+"""Join documents whose word n-grams overlap: bands of MinHash values propose, exact sets decide."""
 
 from __future__ import annotations
 
@@ -155,8 +155,8 @@ def similar_documents(df: DataFrame, stages: Stages, words: int = 5, least: floa
 
     Two texts are linked if the sets of their ``words``-word n-grams, in lower case and without
     punctuation, have a Jaccard similarity of at least ``least``. Texts with the same words are
-    compared once. A MinHash forest of ``trees`` prefix tries proposes texts that share a prefix:
-    the prefix is shortened from ``deepest`` hashes until linked pairs meet with chance ``recall``.
+    compared once. Texts that share one of ``trees`` bands of MinHash values are proposed. A band has at
+    most ``deepest`` hashes, and so few that linked pairs meet with chance ``recall``.
     Groups of proposed texts then have their whole n-gram sets compared, block against block,
     so that even a group of very many near copies is counted exactly without listing its pairs.
 
