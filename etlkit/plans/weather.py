@@ -247,34 +247,54 @@ def is_late() -> Column:
     return lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)
 
 
+HOURS = "city string, hour timestamp, readings bigint, avg_temp double, day date"
+
+
+def write_hours(hours: DataFrame, table: str) -> None:
+    """Write hourly means (city, hour, readings, avg_temp), replacing the days that they hold."""
+    (hours.withColumn("day", utc_date("hour")).repartition("day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+
+
 def stored_hours(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of every (city, hour) of a stored table of hourly means."""
-    newest = F.max_by(F.struct("readings", "avg_temp"), F.col("version"))
-    return spark.read.parquet(table).groupBy("city", "hour").agg(newest.alias("r")).select(
-        "city", "hour", "r.*")
+    """The hourly means of a table that :func:`write_hours` keeps."""
+    return spark.read.schema(HOURS).parquet(table).drop("day")
 
 
-def repair_late_hours(spark: SparkSession, responses: DataFrame, table: str) -> DataFrame:
+def repair_late_hours(spark: SparkSession, responses: DataFrame, table: str,
+                      landed_since: dt.datetime | None = None) -> DataFrame:
     """Take late responses into a table of hourly means; return the repaired hours.
 
-    ``table`` is partitioned by ``version``. Hours with a late response are computed anew from all
-    their responses and added as one more version; other hours stay as they were, and a repeated
-    run changes nothing. Returns each repaired hour with what was stored before (0 and NULL if it
-    was missing).
+    Only hours with a late response (of those landed since ``landed_since``, if given) are computed
+    anew, from the responses of their days. Then these days are replaced as a whole, other hours in
+    them unchanged, so the table has one row per city and hour however often this runs. Returns each
+    repaired hour with what was stored before (0 and NULL if it was missing).
     """
-    hour = truncate_seconds(F.col("date_time"), 3600)
-    readings = readings_of(responses).filter(F.col("temperature").isNotNull())
-    means = readings.groupBy("city", hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp"),
-        F.bool_or(is_late()).alias("late")).filter("late").drop("late")
-    before = stored_hours(spark, table).select(
-        "city", "hour", F.col("readings").alias("old_readings"), F.col("avg_temp").alias("old_avg_temp"))
-    repaired = means.join(before, ["city", "hour"], "left").withColumn(
-        "old_readings", F.coalesce("old_readings", F.lit(0).cast("bigint")))
-    version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
-    target = os.path.join(table, f"version={version}")
-    repaired.write.parquet(target)
-    return spark.read.parquet(target)
+    from etlkit.session import run_dir
+    base = run_dir(spark, "repair_late_hours")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(base, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(base, name))
+
+    def hourly(rows: DataFrame) -> DataFrame:
+        hour = truncate_seconds(F.col("date_time"), 3600).alias("hour")
+        return rows.filter(F.col("temperature").isNotNull()).select("*", hour)
+
+    landed = responses if landed_since is None else responses.filter(F.col("landed_at") >= F.lit(landed_since))
+    late = store(hourly(parse_responses(landed.filter(is_late()))).select("city", "hour").distinct(), "late")
+    # One value per day.
+    days = [row[0] for row in late.select(utc_date("hour")).distinct().collect()]
+    means = (hourly(readings_of(responses.filter(utc_date("fetched_at").isin(days))))
+             .join(late, ["city", "hour"], "left_semi").groupBy("city", "hour")
+             .agg(F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp")))
+    before = spark.read.schema(HOURS).parquet(table).filter(F.col("day").isin(days)).drop("day")
+    old = before.withColumnsRenamed({"readings": "old_readings", "avg_temp": "old_avg_temp"})
+    repaired = store(means.join(old, ["city", "hour"], "left").withColumn(
+        "old_readings", F.coalesce("old_readings", F.lit(0).cast("bigint"))), "repaired")
+    kept = before.join(repaired, ["city", "hour"], "left_anti")
+    write_hours(store(kept.unionByName(repaired.select(*kept.columns)), "days"), table)
+    return repaired
 
 
 def _version_names(spark: SparkSession, folder: str) -> list[str]:

@@ -2,8 +2,8 @@
 
 Quoting follows RFC 4180: a NULL is an empty field, an empty string is a
 quoted empty field, and quotes inside a quoted field are doubled. Surrounding
-spaces are kept both ways. Fields may span lines, so files are read whole
-(``multiLine``); parallelism comes from the number of files.
+spaces are kept both ways. Files are split over tasks unless a field spans
+lines; then each file is read whole.
 """
 
 from __future__ import annotations
@@ -20,12 +20,21 @@ _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
 _EMPTY_MARKER = "\u0001etlkit-empty-field\u0001"
 
 
+def has_fields_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field holds a line break: only then does a line have an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def csv_scan(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool | None = None) -> DataFrame:
     """Read delimited files with every column as string, named by the header row.
 
-    An unquoted empty field is NULL; a quoted empty field is the empty string.
+    An unquoted empty field is NULL; a quoted empty field is the empty string. ``multi_line`` says
+    whether fields may span lines; without it the files are searched for such fields first.
     """
+    if multi_line is None:
+        multi_line = has_fields_over_lines(spark, path)
     raw = spark.read.options(**_COMMON).csv(
         path, sep=sep, header=header, inferSchema=False, multiLine=multi_line,
         emptyValue=_EMPTY_MARKER, mode="FAILFAST")

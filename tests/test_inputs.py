@@ -13,7 +13,7 @@ from etlkit.functions import format_utc, json_number, utc_date
 from etlkit.functions.casting import lenient_int
 from etlkit.operators.ordered import fill_down
 from etlkit.plans import tickets, weather
-from etlkit.sources import excel, jdbc
+from etlkit.sources import csv, excel, jdbc
 from etlkit.sources.http import url_get
 
 
@@ -131,3 +131,13 @@ def test_a_limit_runs_out_on_one_row_of_a_stay(spark):
     limits = spark.createDataFrame([("new", 180), ("done", None)], "status string, limit_minutes int")
     out = tickets.breaches_of(tickets.build_timeline(log, neighbours=True), limits).collect()
     assert [(r.ticket_id, r.group_name, r.over_at) for r in out] == [(1, "L2", 3 * hour)]
+
+
+def test_only_files_with_fields_over_lines_are_read_whole(spark, scratch_dir):
+    rows = [("1", 'say ""hi""', ""), ("2", None, "a,b")]
+    plain, broken = (spark.createDataFrame(own, "id string, a string, b string")
+                     for own in (rows, [*rows, ("3", "two\nlines", " x ")]))
+    for name, df in (("plain", plain), ("broken", broken)):
+        csv.csv_write(df.coalesce(1), f"{scratch_dir}/{name}")
+        assert csv.has_fields_over_lines(spark, f"{scratch_dir}/{name}") == (name == "broken")
+        assert set(csv.csv_scan(spark, f"{scratch_dir}/{name}").collect()) == set(df.collect())

@@ -78,7 +78,8 @@ def test_timeline_keeps_untouched_tickets(spark, landing):
 def test_late_responses_repair_their_hours_once(spark, scratch_dir):
     table = f"{scratch_dir}/hours"
     hours = "city string, hour timestamp, readings long, avg_temp double"
-    spark.createDataFrame([("A", START, 1, 10.0), ("B", START, 1, 5.0)], hours).write.parquet(f"{table}/version=0")
+    old = START - dt.timedelta(days=3)
+    weather.write_hours(spark.createDataFrame([("A", START, 1, 10.0), ("B", START, 1, 5.0), ("A", old, 9, 1.0)], hours), table)
     rows = [response(1, 0, temp=10), response(2, 5, landed_after=3601, temp=20),
             response(2, 5, landed_after=3601, temp=20), response(3, 0, temp=5, city="B"),
             response(4, 60, landed_after=9999, temp=7)]
@@ -90,7 +91,8 @@ def test_late_responses_repair_their_hours_once(spark, scratch_dir):
             "city", "hour", "readings", "avg_temp", "old_readings", "old_avg_temp").collect()}
     assert repair() == {("A", START, 2, 15.0, 1, 10.0), ("A", later, 1, 7.0, 0, None)}
     stored = {tuple(r) for r in weather.stored_hours(spark, table).collect()}
-    assert stored == {("A", START, 2, 15.0), ("A", later, 1, 7.0), ("B", START, 1, 5.0)}
+    assert stored == {("A", START, 2, 15.0), ("A", later, 1, 7.0), ("B", START, 1, 5.0), ("A", old, 9, 1.0)}
+    assert spark.read.parquet(table).count() == len(stored)
     assert repair() == {("A", START, 2, 15.0, 2, 15.0), ("A", later, 1, 7.0, 1, 7.0)}
     assert {tuple(r) for r in weather.stored_hours(spark, table).collect()} == stored
 
