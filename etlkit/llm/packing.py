@@ -149,7 +149,7 @@ class SequencePacker:
 
 def pack_examples(df: DataFrame, tokenizer_file: str, end_id: int, tokens: int = 4096,
                   segments: int = 1024, loss_tokens: int | None = None, id_col: str = "doc_id",
-                  text_col: str = "text", prompt: Column | None = None) -> DataFrame:
+                  text_col: str = "text", prompt: Column | None = None, keep_words: bool = True) -> DataFrame:
     """Tokenize examples and pack them into sequences of at most ``tokens`` tokens.
 
     A sequence also holds at most ``segments`` pieces and ``loss_tokens`` tokens that bear loss
@@ -159,6 +159,9 @@ def pack_examples(df: DataFrame, tokenizer_file: str, end_id: int, tokens: int =
 
     Each scan task packs its own rows, without a shuffle, and leaves at most one sequence partly
     filled. Only a bounded pool of examples is in memory. Sequence ids are unique, not dense.
+
+    Python workers outlive their tasks. With ``keep_words`` they keep encoded words for the next task,
+    which saves time; without it they leave the memory to other jobs of the application.
     """
     limits = tokens, segments, tokens if loss_tokens is None else loss_tokens
 
@@ -186,8 +189,8 @@ def pack_examples(df: DataFrame, tokenizer_file: str, end_id: int, tokens: int =
                     full = []
             yield rows(full)
         yield rows(list(packer.finish()))
-        # The worker process lives on, its words needn't.
-        word_encoder(tokenizer_file).clear()
+        if not keep_words:
+            word_encoder(tokenizer_file).clear()
 
     examples = df.select(F.col(id_col).cast("long").alias("doc_id"),
                          F.coalesce(F.col(text_col), F.lit("")).alias("text"),
