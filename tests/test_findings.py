@@ -1,7 +1,6 @@
 """Searches and summaries against brute force. Names, bodies and responses are made up for the tests."""
 
 import datetime as dt
-import json
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -90,11 +89,8 @@ def test_field_inventory_counts_each_response_once(spark, scale):
         for path, kind in walk_json(body):
             seen[service, path, kind].append(day)
     expected = [(*key, len(days), len(days) / total[key[0]], min(days), max(days)) for key, days in seen.items()]
-    assert_same_rows([tuple(r[:5]) for r in weather.provider_field_inventory(spark, folder).collect()],
-                     [e[:5] for e in expected])
-    found = {tuple(r[:3]): tuple(r[5:]) for r in weather.provider_field_inventory(spark, folder).collect()}
-    assert found == {e[:3]: e[5:] for e in expected}
-    assert json.loads('"x"') == "x"
+    found = weather.provider_field_inventory(spark, folder).collect()
+    assert {tuple(r) for r in found} == set(expected) and len(found) == len(expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
