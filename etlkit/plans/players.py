@@ -122,20 +122,23 @@ def club_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.avg("overall").alias("avg_overall"))
 
 
-def player_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
-                        ) -> DataFrame:
+def player_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        url: str | None = None) -> DataFrame:
     """Run the whole cleaning with its reports; return the stored cleaned table.
 
     Stores, each replacing earlier content: the missing-value profile of the
     raw table, the table without ``potential``, the table without incomplete
     rows, the NULL counts after the drop, the cleaned table, the cleaned rows
-    with age category and the count per category.
+    with age category and the count per category. With ``url`` all of them
+    also replace tables of that database.
     """
     base = job_dir(spark, "player_cleaning_job", out_dir)
+    stored = []
 
     def store(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(base, name)
         df.write.mode("overwrite").parquet(path)
+        stored.append(name)
         return spark.read.parquet(path)
 
     raw = _raw(spark, tables_dir)
@@ -146,6 +149,9 @@ def player_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     cleaned = store(lowercase(typed(complete), TEXT_COLUMNS).dropDuplicates(), "cleaned")
     store(with_age_group(cleaned), "age_categories")
     store(age_distribution(cleaned), "age_distribution")
+    if url:
+        from etlkit.sources.jdbc import copy_tables
+        copy_tables(spark, base, stored, url)
     return cleaned
 
 

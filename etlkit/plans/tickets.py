@@ -355,14 +355,15 @@ def ticket_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("breaches"), F.count_distinct("ticket_id").alias("tickets"))
 
 
-def ticket_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
-                       ) -> DataFrame:
+def ticket_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       url: str | None = None) -> DataFrame:
     """Store the raw log, the timeline, the labels and the histories; return the histories.
 
     Each stage is written as a Parquet table under ``out_dir`` (by default a
     folder below the session's shared checkpoint folder), replacing what was
     there. The timeline is computed once and kept with its sort keys in a stage
-    table of its own, which the other stages read.
+    table of its own, which the other stages read. With ``url`` the stages also
+    replace tables of that database.
     """
     base = job_dir(spark, "ticket_history_job", out_dir)
     log = _log(spark, tables_dir)
@@ -376,6 +377,9 @@ def ticket_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                   F.col("status_code").alias("status"), "label"
                   ).write.mode("overwrite").parquet(os.path.join(base, "labels"))
     history_from_labels(labels).write.mode("overwrite").parquet(os.path.join(base, "history"))
+    if url:
+        from etlkit.sources.jdbc import copy_tables
+        copy_tables(spark, base, ["raw_log", "timeline", "labels", "history"], url)
     return spark.read.parquet(os.path.join(base, "history"))
 
 
