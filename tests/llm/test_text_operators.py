@@ -164,13 +164,17 @@ def test_base_spans_equal_plain_patterns(documents):
 def test_detector_adds_but_never_removes(documents, stages):
     # Made-up numbers: phone numbers after a cue, and order numbers that look much the same.
     rows = [(i, f"please call me at +1 212 555 {i:04d} today, order {7000000 + i} is late") for i in range(300)]
-    docs = documents([*rows, (900, "phone 212 555 0199 or order 7654321"), (901, None), (902, "plain words")])
+    docs = documents([*rows, (900, "phone 212 555 0199 or order 7654321"), (901, None), (902, "plain words"),
+                      (903, "tel: 415.555.0123."), (904, "see 10.20.30.40 and invoice 2024-11-07")])
     detector = personal_data.fit_detector(docs, stages)
     assert "phone" in detector.trees
     out = {r.doc_id: r for r in personal_data.find_spans(docs, detector).collect()}
     for i, text in rows:
         assert set(map(tuple, out[i].spans)) >= set(plain_spans(text))
         assert not any(s.start >= text.index("order") for s in out[i].spans)
+    phone, = out[900].spans
+    assert out[900].text[phone.start:phone.end] == "212 555 0199" and not out[900].base_spans
+    assert [s.kind for s in out[903].spans] == ["phone"] and [s.kind for s in out[904].spans] == ["ip"]
     assert not out[901].spans and not out[902].spans
 
 
