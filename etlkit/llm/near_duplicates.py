@@ -194,8 +194,14 @@ def similar_documents(df: DataFrame, stages: Stages, words: int = 5, least: floa
     texts = stages.store(prints.filter("words is not null").groupBy("words").agg(
         F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")))
 
-    seats = texts.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    seats = seats.withColumn("prefix", F.expr(f"substring(signature, tree * {4 * depth} + 1, {4 * depth})"))
+    width = 4 * depth
+    bands = F.array(*(F.xxhash64(F.lit(tree), F.substring("signature", width * tree + 1, width))
+                      for tree in range(trees)))
+    seats = texts.select("id", F.explode(bands).alias("prefix"))
+    # Few texts share a band with another, so only theirs are joined with their signatures.
+    shared = seats.groupBy("prefix").agg(F.count("*").alias("n")).filter("n > 1").select("prefix")
+    seats = seats.join(shared, "prefix", "left_semi")
+    seats = stages.store(seats.join(texts.select("id", "signature"), "id"))
     # Four standard deviations below ``least``: what agrees on fewer hashes is no candidate.
     enough = least - 4 * (least * (1 - least) / len(factors)) ** 0.5
 
@@ -206,7 +212,7 @@ def similar_documents(df: DataFrame, stages: Stages, words: int = 5, least: floa
             same += column[:, None] == column
         return same >= enough * hashes.shape[1]
 
-    near = compare_groups(seats, ["tree", "prefix"], alike, "signature", block)
+    near = compare_groups(seats, ["prefix"], alike, "signature", block)
     groups = components(stages.store(near.select("id", "root").distinct()), stages)
 
     def gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
