@@ -13,7 +13,8 @@ def within_edits(names: DataFrame, keys: Sequence[str], text: str, id_col: str,
     """Pairs (a, b) of ids whose texts are at most ``edits`` insertions, removals or replacements apart.
 
     Only rows with equal ``keys`` are compared. A text is cut into one part more than the edits, so a
-    near text holds at least one part unchanged, moved by at most ``edits`` places. Rows meet where
+    near text holds some part unchanged. Of these parts one has fewer edits before it than parts, and
+    no more edits behind it than parts, which leaves few places where it can stand. Rows meet where
     that part, its place and the text's length agree; the distance is measured within the join, so
     candidates are never stored. Every pair comes once or more, in either order.
     """
@@ -27,14 +28,18 @@ def within_edits(names: DataFrame, keys: Sequence[str], text: str, id_col: str,
     held = rows.withColumn("of", F.col("length")).select("*", part).select(
         *keys, "of", "part", F.col("id").alias("a"), F.col("text").alias("near"),
         F.substring("text", (first + 1).cast("int"), size).alias("piece"))
-    shift = F.explode(F.sequence(F.lit(-edits), F.lit(edits))).alias("shift")
     lengths = F.explode(F.sequence(F.greatest(F.col("length") - edits, F.lit(0)), F.col("length"))).alias("of")
+    # Edits before the part move it away from its place, those behind it from its place seen from the end.
+    longer, behind = F.col("length") - F.col("of"), F.lit(edits) - F.col("part")
+    shift = F.explode(F.sequence(F.greatest(-F.col("part"), longer - behind),
+                                 F.least(F.col("part"), longer + behind))).alias("shift")
     start = first + F.col("shift")
     asked = (rows.select("*", lengths).select("*", part).select("*", shift)
              .filter((start >= 0) & (start + size <= F.col("length")))
              .select(*keys, "of", "part", F.col("id").alias("b"), "text",
                      F.substring("text", (start + 1).cast("int"), size).alias("piece")))
-    joined = held.join(asked, [*keys, "of", "part", "piece"])
+    # Both sides hold many rows per text, which size estimates miss: neither may be broadcast.
+    joined = held.hint("merge").join(asked, [*keys, "of", "part", "piece"])
     return joined.filter((F.col("a") != F.col("b")) & (F.levenshtein("near", "text", edits) >= 0)).select(
         "a", "b").distinct()
 
