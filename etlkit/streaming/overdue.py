@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlkit.functions import epoch_to_timestamp
-from etlkit.operators.changelog import filter_fields
-from etlkit.plans.tickets import TRACKED_FIELDS, breaches_of, build_timeline
+from etlkit.plans.tickets import breaches_of, build_timeline
 from etlkit.session import path_exists
-from etlkit.streaming.jobs import run_available, stream_files
+from etlkit.streaming.jobs import add_to_log, run_available, stream_files
 
 REPORT = ["ticket_id", "since", "over_at", "status", "group_name"]
 REPORT_TYPES = "ticket_id long, since long, over_at long, status string, group_name string"
@@ -25,7 +24,7 @@ PERIOD = 30 * 86400
 
 
 def watch_overdue(spark: SparkSession, landing: str, schema, limits: DataFrame, store: str, checkpoint: str,
-                  buckets: int = 16, files_per_batch: int | None = None) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Keep a table of overdue stays current as change-log files land; return what it holds.
 
     The clock is the latest change of any ticket and field seen so far. A stay is reported in the first
@@ -46,20 +45,15 @@ def watch_overdue(spark: SparkSession, landing: str, schema, limits: DataFrame,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.agg(F.max("restime").alias("now")).write.mode("overwrite").parquet(part("clock", batch_id))
         clock = read("clock", "now long")
-        before, now = (clock.filter(own).agg(F.max("now")).first()[0]
-                       for own in (F.col("batch_id") < batch_id, F.col("batch_id") <= batch_id))
-        bucket = F.pmod(F.xxhash64("objectid"), F.lit(buckets)).cast("int").alias("bucket")
-        (filter_fields(batch, "fieldname", list(TRACKED_FIELDS)).select("*", bucket)
-         .write.mode("overwrite").partitionBy("bucket").parquet(part("log", batch_id)))
-        log = read("log", f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema)}, bucket int"
-                   ).filter(F.col("batch_id") <= batch_id)
-        (log.filter(F.col("batch_id") == batch_id).select(F.col("objectid").alias("ticket_id"), "bucket")
-         .distinct().write.mode("overwrite").parquet(part("tickets", batch_id)))
-        tickets = read("tickets", "ticket_id long, bucket int")
-        touched = tickets.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        before, now = clock.filter(F.col("batch_id") <= batch_id).agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
+        new, earlier = add_to_log(batch, batch_id, os.path.join(store, "log"))
+        (new.select(F.col("objectid").alias("ticket_id")).distinct()
+         .write.mode("overwrite").parquet(part("tickets", batch_id)))
+        tickets = read("tickets", "ticket_id long")
+        touched = spark.read.schema("ticket_id long").parquet(part("tickets", batch_id))
 
-        own = log.join(touched.withColumnRenamed("ticket_id", "objectid"), ["bucket", "objectid"], "left_semi")
-        stays = breaches_of(build_timeline(own, neighbours=True), limits, waiting=True)
+        stays = breaches_of(build_timeline(new.union(earlier), neighbours=True), limits, waiting=True)
         (stays.select("ticket_id", F.col("begin__carried").alias("since"), "over_at", "status", "group_name",
                       F.floor(F.col("over_at") / PERIOD).alias("period"))
          .repartition("period").write.mode("overwrite").partitionBy("period").parquet(part("due", batch_id)))

@@ -151,6 +151,16 @@ def test_overdue_stays_are_reported_once_and_withdrawn(spark, landing):
     assert reports() == [(2, -5, 5, "new", "")] and steps() == [(1, -1), (1, 1), (2, 1)]
 
 
+def test_overdue_log_of_a_batch_is_stored_in_few_files(spark, landing):
+    land, files, folder = landing
+    schema = spark.createDataFrame([], LOG).schema
+    limits = spark.createDataFrame([("new", 10)], "status string, limit_minutes int")
+    land("1", [(i, i * MINUTE, "status", "new") for i in range(200)], LOG)
+    out = overdue.watch_overdue(spark, files, schema, limits, f"{folder}/store", f"{folder}/checkpoint")
+    assert out.count() == 189
+    assert len(spark.read.parquet(f"{folder}/store/log").inputFiles()) == 1
+
+
 def test_polls_ask_again_but_never_for_stored_answers(spark, landing):
     land, files, folder = landing
     schema = spark.createDataFrame([], "run_id long, city string").schema
