@@ -264,18 +264,18 @@ def _respelled(values: DataFrame) -> DataFrame:
                                       & one["start"].between(begin - 1, begin)).alias("right")))
 
 
-def fit_detector(df: DataFrame, stages: Stages, text_col: str = "text", sample: int = 20_000,
-                 precision: float = 0.99, trees: int = 8, depth: int = 3) -> Detector:
+def fit_detector(df: DataFrame, stages: Stages, text_col: str = "text", precision: float = 0.99,
+                 trees: int = 8, depth: int = 3) -> Detector:
     """Fit one model per kind on what the fixed patterns find and on other spellings of it.
 
     A candidate counts as personal data if it ends where a validated base span ends. Each base span
     is also written in other ways, such as a phone number without "+" or an address with "(at)", so
     that the trees judge by format and context, not by what defines the fixed patterns. Formal
-    numbers that the fixed patterns missed, mostly since they took in a neighbour, don't count. At most
-    ``sample`` candidates of each kind, chosen by a hash, take part: those of one half of the texts
-    fit the trees; those of the other half set the threshold, the lowest at which ``precision`` of
-    the accepted are right. A kind with fewer than 20 candidates of either sort gets no model, so
-    only its base spans are found.
+    numbers that the fixed patterns missed, mostly since they took in a neighbour, don't count. All
+    candidates take part: those of one half of the texts fit the trees; those of the other half set
+    the threshold, the lowest at which ``precision`` of the accepted are right. Candidates with the same
+    features are one row that weighs as much as they do, so the fit stays small on any corpus. A kind
+    with fewer than 20 candidates of either sort gets no model, so only its base spans are found.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = base_spans(text)
@@ -287,22 +287,24 @@ def fit_detector(df: DataFrame, stages: Stages, text_col: str = "text", sample:
     as_written = found.select("source", "base", F.explode("wide").alias("one")).select(
         "source", "one", right.alias("right"))
     respelled = _respelled(found.select("source", F.inline("values")))
-    rows = stages.store(as_written.union(respelled).filter("right or not one.formal").distinct().select(
+    each = as_written.union(respelled).filter("right or not one.formal").distinct().select(
         "one.*", F.col("right").cast("double").alias("label"),
-        F.xxhash64("source", F.lit(1)).alias("draw")))
+        (F.xxhash64("source", F.lit(1)) % 2 == 0).alias("fits"))
+    rows = stages.store(each.groupBy("kind", *FEATURES, "label", "fits").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")))
     detector = Detector({}, {})
     for kind in KINDS:
-        own = stages.store(rows.filter(F.col("kind") == kind).orderBy("draw", "start").limit(sample))
-        count = {r["label"]: r["count"] for r in own.groupBy("label").count().collect()}
+        own = rows.filter(F.col("kind") == kind)
+        count = {r["label"]: r["n"] for r in own.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
         if min(count.get(0.0, 0), count.get(1.0, 0)) < 20:
             continue
         points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(own)
-        fit = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(points.filter("draw % 2 = 0"))
+        fit = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight").fit(points.filter("fits"))
         detector.trees[kind] = _read_trees(fit.toDebugString)
         one = F.struct(*FEATURES)
-        levels = (own.filter("draw % 2 != 0")
+        levels = (own.filter("not fits")
                   .groupBy(F.round(detector.score(kind, one), 3).alias("level"))
-                  .agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+                  .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
                   .orderBy(F.desc("level")).collect())
         good = n = 0
         detector.thresholds[kind] = 2.0

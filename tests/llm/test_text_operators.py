@@ -178,6 +178,15 @@ def test_detector_adds_but_never_removes(documents, stages):
     assert not out[901].spans and not out[902].spans
 
 
+def test_detector_learns_from_every_candidate(documents, stages):
+    # Made-up phone and order numbers, in more texts than differ in their features.
+    docs = documents([(i, f"call +1 212 555 {i:04d}, order {7000000 + i} is late") for i in range(400)])
+    personal_data.fit_detector(docs, stages)
+    rows = stages.spark.read.parquet(f"{stages.folder}/stage-{stages.count:03d}").filter("kind = 'phone'")
+    weight = rows.agg(F.sum("weight")).first()[0]
+    assert weight >= 800 and rows.count() < weight / 10
+
+
 def test_redaction_merges_overlaps(documents):
     text = "mail é a@b.co 1.2.3.4 end"
     spans = F.expr("array(struct('ip' kind, 14 start, 21 end), struct('email' kind, 7 start, 13 end),"
