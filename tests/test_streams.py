@@ -75,6 +75,29 @@ def test_timeline_keeps_untouched_tickets(spark, landing):
     assert {r for r in timeline()} == {(1, "a", 1.0), (1, "late", 1.0), (1, "b", None), (2, "a", None)}
 
 
+def test_a_batch_of_many_tickets_is_stored_in_few_files(spark, landing):
+    land, files, folder = landing
+    log = "objectid long, restime long, fieldname string, fieldvalue string"
+    schema = spark.createDataFrame([], log).schema
+    land("1", [(i, i, field, "a") for i in range(200) for field in ("status", "comment")], log)
+    out = jobs.maintain_timeline(spark, files, schema, f"{folder}/store", f"{folder}/checkpoint")
+    assert out.count() == 200
+    stored = spark.read.parquet(f"{folder}/store/log")
+    assert stored.count() == 200 and len(stored.inputFiles()) == 1
+
+
+def test_each_day_of_readings_is_one_file(spark, landing):
+    landing[0]("1", [response(i, 10 * i) for i in range(200)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert len(run(jobs.store_new_readings, spark, landing)) == 200
+    finally:
+        spark.conf.set(setting, "true")
+    stored = spark.read.parquet(f"{landing[2]}/sink")
+    assert len(stored.inputFiles()) == stored.select("day").distinct().count() == 2
+
+
 def test_late_responses_repair_their_hours_once(spark, scratch_dir):
     table = f"{scratch_dir}/hours"
     hours = "city string, hour timestamp, readings long, avg_temp double"
