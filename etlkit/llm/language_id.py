@@ -122,7 +122,7 @@ def learn_filters(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang", sort=False)["text"]:
-                for _, parts in slices(own.tolist(), most=2_000_000):
+                for _, parts in slices(own.tolist(), most=500_000):
                     grams, n = np.unique(trigrams(parts)[0], return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 

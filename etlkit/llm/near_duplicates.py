@@ -26,7 +26,7 @@ def shingles(texts: list[str], size: int, cache: WordCache) -> Iterator[tuple[li
 
     A text of fewer words than ``size`` has one n-gram of all its words, one without words none.
     """
-    for part in text_chunks(texts):
+    for part in text_chunks(texts, most_chars=500_000):
         words = [WORDS.findall(text.lower()) for text in texts[part]]
         cache.learn(set().union(*words))
         lengths = np.array([len(own) for own in words])
@@ -72,28 +72,28 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     out = np.zeros((len(sets), len(sets)))
-    for first in range(0, len(values), 8192):
-        here = (column >= first) & (column < first + 8192)
-        held = np.zeros((len(sets), min(8192, len(values) - first)), dtype=np.float32)
+    for first in range(0, len(values), 2048):
+        here = (column >= first) & (column < first + 2048)
+        held = np.zeros((len(sets), min(2048, len(values) - first)), dtype=np.float32)
         held[row[here], column[here] - first] = 1
         out += held @ held.T
     return out
 
 
 def compare_groups(rows: DataFrame, key: list[str], compare: Callable, value: str, block: int,
-                   per_task: int = 20_000) -> DataFrame:
+                   most_bytes: int = 8_000_000) -> DataFrame:
     """Compare the rows of each key with one another, in blocks of bounded size.
 
     A key with more than ``block`` rows is cut into blocks by a hash of the id, and every two blocks
-    meet in a unit of their own, so no task holds a whole large key. ``compare`` gets the values of a
-    unit and returns the matrix of links. The result has, for each id and unit, the first id that it
+    meet in a unit of their own, so no task holds a whole large key. Small units go to Python together,
+    about ``most_bytes`` at a time. ``compare`` gets the values of a unit and returns the matrix of links. The result has, for each id and unit, the first id that it
     is linked with, directly or not (``root``), and its number of direct links (``links``). Links
     within a block count once.
     """
-    sizes = (rows.groupBy(*key).agg(F.count("*").alias("n")).filter("n > 1")
-             .withColumn("blocks", F.ceil(F.col("n") / block).cast("int")).drop("n"))
+    sizes = (rows.groupBy(*key).agg(F.count("*").alias("n"), F.sum(F.octet_length(value)).alias("bytes"))
+             .filter("n > 1").withColumn("blocks", F.ceil(F.col("n") / block).cast("int")))
     own, other = F.col("own"), F.col("other")
-    dealt = (rows.join(sizes, key)
+    dealt = (rows.join(sizes.drop("n", "bytes"), key)
              .withColumn("own", F.pmod(F.xxhash64("id", F.lit(5)), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("unit", F.xxhash64(*key, F.least(own, other), F.greatest(own, other)))
@@ -122,12 +122,17 @@ def compare_groups(rows: DataFrame, key: list[str], compare: Callable, value: st
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
         return pd.DataFrame(dict(zip(("id", "root", "links"), columns)))
 
-    tasks = F.pmod("unit", F.lit(tasks_for(dealt, per_task)))
+    tasks = F.pmod("unit", F.lit(portions(sizes, most_bytes)))
     return dealt.groupBy(tasks).applyInPandas(each, "id long, root long, links long")
 
 
-def tasks_for(rows: DataFrame, per_task: int) -> int:
-    return max(1, rows.count() // per_task)
+def portions(sizes: DataFrame, most_bytes: int) -> int:
+    """How many portions of ``most_bytes`` the rows of all keys make, once each block has met the others.
+
+    A row counts 200 bytes besides its value.
+    """
+    total = sizes.agg(F.sum((F.col("bytes") + 200 * F.col("n")) * F.col("blocks"))).first()[0]
+    return -(-(total or 1) // most_bytes)
 
 
 def components(links: DataFrame, stages: Stages) -> DataFrame:
@@ -170,7 +175,7 @@ def similar_documents(df: DataFrame, stages: Stages, words: int = 5, least: floa
     factors = np.random.default_rng(3).integers(1, 1 << 63, trees * depth, dtype=np.uint64) | np.uint64(1)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCache(hash_words)
+        cache = WordCache(hash_words, most=100_000)
         for batch in batches:
             keys: list[bytes | None] = []
             signs: list[bytes | None] = []
@@ -216,12 +221,14 @@ def similar_documents(df: DataFrame, stages: Stages, words: int = 5, least: floa
     groups = components(stages.store(near.select("id", "root").distinct()), stages)
 
     def gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCache(hash_words)
+        cache = WordCache(hash_words, most=100_000)
         for batch in batches:
-            sets: list[bytes] = []
-            for _, grams, starts in shingles(batch["text"].tolist(), words, cache):
-                sets += [np.unique(grams[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])]
-            yield pd.DataFrame({"id": batch["id"], "group": batch["root"], "grams": sets})
+            done = 0
+            for own, grams, starts in shingles(batch["text"].tolist(), words, cache):
+                some = batch.iloc[done:done + len(own)]
+                done += len(own)
+                sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])]
+                yield pd.DataFrame({"id": some["id"], "group": some["root"], "grams": sets})
 
     members = docs.join(groups, "id").groupBy("id", "root").agg(F.min("text").alias("text"))
     sets = stages.store(members.mapInPandas(gram_sets, "id long, group long, grams binary"))

@@ -55,6 +55,16 @@ def test_links_and_classes_equal_brute_force(documents, stages):
     assert near_duplicates.similar_documents(documents([]), stages).count() == 0
 
 
+def test_compared_portions_follow_the_bytes_of_the_values(spark):
+    rows = spark.range(40).selectExpr("id", "id div 2 as key", "cast(repeat('x', 100000) as binary) as value")
+    near = near_duplicates.compare_groups(
+        rows, ["key"], lambda values: np.ones((len(values),) * 2, dtype=bool), "value", 8, most_bytes=1_000_000)
+    assert sorted((r.id, r.root, r.links) for r in near.collect()) == [(i, i - i % 2, 1) for i in range(40)]
+    sizes = spark.createDataFrame([(2, 200_000, 1), (9, 900_000, 2)], "n long, bytes long, blocks int")
+    assert near_duplicates.portions(sizes, 1_000_000) == 3
+    assert near_duplicates.portions(sizes.limit(0), 1_000_000) == 1
+
+
 def test_forest_prefix_is_no_longer_than_the_recall_allows():
     depth = near_duplicates.forest_depth(16, 8, 0.8, 0.999)
     chance = lambda d: 1 - (1 - 0.8 ** d) ** 16
