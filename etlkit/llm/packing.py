@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -36,7 +37,10 @@ def word_encoder(tokenizer_file: str) -> WordCache:
 
     Plain words skip what the tokenizer does before it merges and go through it many at a time:
     only the last piece of a word ends in ``WORD_END``.
+
+    Spark runs a task per core, so the tokenizer gets no threads of its own, each of which would hold memory.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
     tokenizer, merger = (Tokenizer.from_file(tokenizer_file) for _ in range(2))
     merger.normalizer = normalizers.Sequence([])
@@ -184,7 +188,7 @@ def pack_examples(df: DataFrame, tokenizer_file: str, end_id: int, tokens: int =
             texts = encode_texts(batch["text"].tolist(), tokenizer_file)
             for doc, before, ids in zip(batch["doc_id"].tolist(), prompts, texts):
                 full.extend(packer.add(doc, before + ids + end, len(before) // 4))
-                if len(full) >= 1000:
+                if len(full) >= 100:
                     yield rows(full)
                     full = []
             yield rows(full)

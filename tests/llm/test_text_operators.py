@@ -3,6 +3,8 @@
 import math
 import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -78,6 +80,17 @@ def test_packing_nothing(documents, tokenizers):
     assert packing.pack_examples(documents([]), os.path.join(tokenizers, "word_bpe_49k.json"), 2).count() == 0
 
 
+def test_encoding_starts_no_threads(tokenizers):
+    code = ("import os, sys; from etlkit.llm.packing import word_encoder; words = word_encoder(sys.argv[1]);"
+            "before = len(os.listdir('/proc/self/task')); words.learn({f'Word{i}x' for i in range(2000)});"
+            "print(len(os.listdir('/proc/self/task')) - before)")
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    out = subprocess.run([sys.executable, "-c", code, os.path.join(tokenizers, "word_bpe_49k.json")],
+                         cwd=root, env=env, capture_output=True, text=True, check=True)
+    assert int(out.stdout) == 0
+
+
 @pytest.fixture(scope="module")
 def bytewise(tokenizers):
     from tokenizers import Tokenizer
