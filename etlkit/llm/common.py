@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,8 +56,8 @@ class WordCache(dict):
         self[word] = value = self.encode([word])[0]
         return value
 
-    def learn(self, words: set[str]) -> None:
-        """Encode what is new among ``words`` in one go."""
+    def learn(self, words: Collection[str]) -> None:
+        """Encode what is new among the distinct ``words`` in one go."""
         if len(self) > self.most:
             needed = {w: self[w] for w in words if w in self}
             self.clear()

@@ -10,6 +10,8 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,9 @@ DELICATE = re.compile("[|.,\u0130-\U0010ffff]"
                       "(?:(?<=[^\\w \n][|.,])|(?<=_[.,])|(?<=[\u0130-\U0010ffff]))")
 
 
-#: Words of letters in lower case, which the tokenizer neither rewrites nor splits.
-PLAIN_WORD = re.compile("[a-zß-öø-ÿа-яё]+")
+#: Letters in lower case, which the tokenizer neither rewrites nor splits, then perhaps marks, which it
+#: takes off as one piece.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿа-яё]+)([!-/:-@\\[-`{-~]*)")
 WORD_END = "</w>"
 
 
@@ -36,7 +39,7 @@ def word_encoder(tokenizer_file: str) -> WordCache:
     """Ids of space-free words as little-endian 32-bit integers.
 
     Plain words skip what the tokenizer does before it merges and go through it many at a time:
-    only the last piece of a word ends in ``WORD_END``.
+    only the last id of a word, and of the marks after it, stands for a piece that ends in ``WORD_END``.
 
     Spark runs a task per core, so the tokenizer gets no threads of its own, each of which would hold memory.
     """
@@ -50,15 +53,18 @@ def word_encoder(tokenizer_file: str) -> WordCache:
     ends[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
 
     def encode(words: list[str]) -> list[bytes]:
-        plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)] if ends.any() else []
+        plain = [(i, *match.groups()) for i, match in enumerate(map(PLAIN_WORD.fullmatch, words))
+                 if match] if ends.any() else []
         out: list = [None] * len(words)
         for first in range(0, len(plain), 10_000):
             some = plain[first:first + 10_000]
-            lines = [" ".join(words[i] for i in some[at:at + 100]) for at in range(0, len(some), 100)]
+            lines = [" ".join(f"{letters} {marks}" for _, letters, marks in some[at:at + 100])
+                     for at in range(0, len(some), 100)]
             ids = np.concatenate([np.array(e.ids, dtype="<u4")
                                   for e in merger.encode_batch_fast(lines, add_special_tokens=False)])
-            data, edges = ids.tobytes(), [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()]
-            for i, start, end in zip(some, edges[:-1], edges[1:], strict=True):
+            last = np.cumsum([2 if marks else 1 for _, _, marks in some]) - 1
+            data, edges = ids.tobytes(), [0, *(4 * np.flatnonzero(ends[ids])[last] + 4).tolist()]
+            for (i, _, _), start, end in zip(some, edges[:-1], edges[1:], strict=True):
                 out[i] = data[start:end]
         others = [i for i, ids in enumerate(out) if ids is None]
         for i, e in zip(others, tokenizer.encode_batch_fast([words[i] for i in others],
@@ -68,25 +74,29 @@ def word_encoder(tokenizer_file: str) -> WordCache:
     return WordCache(encode, most=200_000)
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text at spaces. The tokenizer drops white space before it merges, so ids don't change.
+def spaced_words(text: str) -> str:
+    """The text, with the same ids, made ready to be cut at spaces into few different words.
 
     Merging new words is the slow part. So case and a comma or full stop at a word's end, which the
     tokenizer would take off itself, are taken off first where that is safe.
     """
     if not DELICATE.search(text):
         text = f"{text} ".lower().replace("\n", " ").replace(". ", " . ").replace(", ", " , ")
-    return text.split(" ")
+    return text
 
 
 def encode_texts(texts: list[str], tokenizer_file: str) -> Iterator[bytes]:
-    """Token ids of each text, four bytes each."""
+    """Token ids of each text, four bytes each. A slice of texts looks up each distinct word once."""
     words = word_encoder(tokenizer_file)
-    for part in text_chunks(texts, most_chars=500_000):
-        split = [split_words(text) for text in texts[part]]
-        words.learn(set().union(*split))
-        for each in split:
-            yield b"".join(map(words.__getitem__, each))
+    for part in text_chunks(texts, most_chars=1_000_000):
+        # The tokenizer drops white space before it merges, so texts can be cut at spaces.
+        split = pc.split_pattern(pa.array(map(spaced_words, texts[part]), pa.large_string()), " ")
+        places = split.values.dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words.learn(distinct)
+        ids = pa.array(map(words.__getitem__, distinct), pa.large_binary()).take(places.indices)
+        joined = pc.binary_join(type(split).from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary()))
+        yield from joined.to_pylist()
 
 
 class SequencePacker:

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import string
 import subprocess
 import sys
 import zlib
@@ -15,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from etlkit.llm import language_id, lattice_model, packing, personal_data, token_counts
+from etlkit.llm.common import WordCache
 
 #: Made-up texts: empty, NULL, blank, repeated, long, with odd white space and special tokens.
 TEXTS = [None, "", " ", "Hello  wörld, it's a test.\n", "a b", "a b", "Mixed CASE, ends. Run!, on._. x,y z.,\nNew, line.", "ΑΣ  ΤΕΛΟΣ x\x1cy  z  !",
@@ -76,6 +78,29 @@ def test_words_have_the_ids_of_the_whole_text(tokenizers):
     assert [np.frombuffer(own, "<u4").tolist() for own in packing.encode_texts(texts, file)] == [e.ids for e in ids]
 
 
+def test_marks_after_words_have_the_ids_of_the_whole_text(clip, tokenizers):
+    texts = [f"one{mark}{other} Two{other} é{mark} o{mark}s x1{mark}" for mark in string.punctuation
+             for other in ["", *string.punctuation]]
+    own = packing.encode_texts(texts, os.path.join(tokenizers, "word_bpe_49k.json"))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own] == [
+        e.ids for e in clip.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    looked_up = []
+
+    class Words(WordCache):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    words = Words(lambda new: [word.encode() for word in new])
+    monkeypatch.setattr(packing, "word_encoder", lambda file: words)
+    assert list(packing.encode_texts(["to be or not to be", "", "be " * 1000], "")) == [
+        b"tobeornottobe", b"", b"be" * 1000]
+    assert sorted(looked_up) == ["", "be", "not", "or", "to"]
+
+
 def test_packing_nothing(documents, tokenizers):
     assert packing.pack_examples(documents([]), os.path.join(tokenizers, "word_bpe_49k.json"), 2).count() == 0
 
