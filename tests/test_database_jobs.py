@@ -46,6 +46,21 @@ def test_days_are_appended_in_order(spark, scratch_dir, monkeypatch):
     assert sorted((r.response_id, r.temperature) for r in out.collect()) == [(i, float(i)) for i in range(6)]
 
 
+def test_keys_are_checked_before_a_database_is_needed(spark, scratch_dir, monkeypatch):
+    at = dt.datetime(2024, 5, 1, 10)
+    for name, cities in (("repeated", "AAB"), ("clean", "ABC")):
+        rows = [(i, i, city, "Yandex", at, at, '{"fact":{"temp":5}}') for i, city in enumerate(cities)]
+        spark.createDataFrame(rows, "response_id long, run_id long, city string, service string, fetched_at timestamp, "
+                                    "landed_at timestamp, body string"
+                              ).write.parquet(f"{scratch_dir}/{name}/weather_responses.parquet")
+    # A cluster can't load the database inside the session's own process.
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    offending = weather.readings_keyed_reload(spark, f"{scratch_dir}/repeated")
+    assert [tuple(r) for r in offending.collect()] == [(at, "Yandex", "A", 2)]
+    with pytest.raises(ValueError, match="JDBC url"):
+        weather.readings_keyed_reload(spark, f"{scratch_dir}/clean")
+
+
 def test_loaded_totals(spark):
     folder = data_dir("odd")
     out = loans.loan_totals_job(spark, folder)
