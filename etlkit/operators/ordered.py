@@ -7,8 +7,8 @@ here therefore split each entity into *blocks* (a coarse function of the
 ordering, such as a day of change times or a range of row numbers):
 
 1. Rows are windowed per ``(key, block)``: local carries, local neighbours.
-2. Each block is reduced to one summary row (its last carried values, its
-   first row), and a window over the small table of blocks carries values
+2. Each block is reduced to its last row (with the carried values and the
+   block's first row), and a window over the small table of blocks carries values
    from block to block.
 3. The summaries are joined back on ``(key, block)``; the large side is
    already partitioned on exactly those columns, so only the small side moves.
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RN = "__rn"
-_CNT = "__block_rows"
+_LAST = "__block_ends"
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -51,23 +51,19 @@ def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Seque
 
     local = df.withColumns({
         _RN: F.row_number().over(w_local),
+        _LAST: F.lead(F.lit(True)).over(w_local).isNull(),
         **{f"{c}__lc": F.last(c, ignorenulls=True).over(running) for c in carry},
         **{f"{x}__ln": F.lead(x).over(w_local) for x in lead},
+        **{f"{x}__bf": F.first(x).over(running) for x in lead},
     })
     if prev_carried:
         local = local.withColumns({f"{c}__lp": F.lag(f"{c}__lc").over(w_local) for c in carry})
 
-    summary_aggs = [F.count(F.lit(1)).alias(_CNT)]
-    summary_aggs += [F.max_by(F.col(f"{c}__lc"), F.col(_RN)).alias(f"{c}__bl") for c in carry]
-    summary_aggs += [F.min_by(F.col(x), F.col(_RN)).alias(f"{x}__bf") for x in lead]
-    blocks = local.groupBy(*part).agg(*summary_aggs)
-
     w_blocks = Window.partitionBy(*keys).orderBy(block)
     before = w_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
+    blocks = local.filter(_LAST).select(
         *part,
-        F.col(_CNT),
-        *[F.last(f"{c}__bl", ignorenulls=True).over(before).alias(f"{c}__in") for c in carry],
+        *[F.last(f"{c}__lc", ignorenulls=True).over(before).alias(f"{c}__in") for c in carry],
         *[F.lead(f"{x}__bf").over(w_blocks).alias(f"{x}__nb") for x in lead],
         (F.count(F.lit(1)).over(before) > 0).alias("__prev_block"),
     )
@@ -77,18 +73,14 @@ def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Seque
     for c in carry:
         out[f"{c}__carried"] = F.coalesce(F.col(f"{c}__lc"), F.col(f"{c}__in"))
     for x in lead:
-        out[f"{x}__next"] = F.when(F.col(_RN) == F.col(_CNT), F.col(f"{x}__nb")).otherwise(
+        out[f"{x}__next"] = F.when(F.col(_LAST), F.col(f"{x}__nb")).otherwise(
             F.col(f"{x}__ln"))
     if prev_carried:
         for c in carry:
-            out[f"{c}__prev"] = F.when(F.col(_RN) > 1,
-                                       F.coalesce(F.col(f"{c}__lp"), F.col(f"{c}__in"))
-                                       ).otherwise(F.col(f"{c}__in"))
+            out[f"{c}__prev"] = F.coalesce(F.col(f"{c}__lp"), F.col(f"{c}__in"))
         out["__has_prev"] = (F.col(_RN) > 1) | F.col("__prev_block")
-    helper = ([_RN, _CNT, "__prev_block"] + [f"{c}__lc" for c in carry]
-              + [f"{c}__in" for c in carry] + [f"{x}__ln" for x in lead]
-              + [f"{x}__nb" for x in lead] + ([f"{c}__lp" for c in carry] if prev_carried else []))
-    return joined.withColumns(out).drop(*helper)
+    others = [c for c in df.columns if c not in part]
+    return joined.select(*part, *others, *[value.alias(name) for name, value in out.items()])
 
 
 def fill_down(df: DataFrame, cols: Sequence[str], keys: Sequence[str], order_col: str,

@@ -40,6 +40,14 @@ def test_blocked_carry_matches_single_window(spark):
         assert {(r.k, r.t): (r.v__carried, r.t__next) for r in got.collect()} == expected
 
 
+def test_blocks_are_summed_up_without_grouping_their_rows(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 9, None)], "k long, t long, v string").withColumn("blk", F.floor(F.col("t") / 5))
+    out = blocked_ordered(df, ["k"], "blk", [F.col("t")], carry=["v"], lead=["t"], prev_carried=True)
+    assert {(r.t, r.v__carried, r.t__next, r.v__prev, r["__has_prev"]) for r in out.collect()} == {
+        (1, "a", 9, None, False), (9, "a", None, "a", True)}
+    assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ordered_concat_two_levels_keeps_order(spark):
     rows = [(1, i, i // 3, f"e{i}") for i in range(10)] + [(1, 99, 33, None)]
     df = spark.createDataFrame(rows, "k long, o long, b long, v string")
