ticket_sla_breaches: find the start of each stay while the timeline is built

Symptom: tasks spilled to disk, since they sorted the finished, wide timeline rows a second time to carry the start of each stay forward.
Evidence: the log was grouped four times over; the largest task held 176 MB for 5.5 million changes, and 22 million changes in a 1.5 GB session spilled 6736 MB.
Fix: the pass that carries the status now also carries the time since when it holds, so the second pass with its sorts, joins and shuffles is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1804 -> 1260 s, shuffle 2.62 -> 2.07 GB, spill 0.84 -> 0.42 GB, read 0.42 -> 0.42 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 805 -> 361 MB; at 6 GB of input CPU 8239 -> 5209 s, shuffle 16.00 -> 12.63 GB, spill 1.91 -> 0.90 GB, read 2.45 -> 2.45 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 575 -> 336 MB; with hot keys, at 1 GB of input CPU 2260 -> 1407 s, shuffle 3.04 -> 2.46 GB, spill 7.53 -> 2.42 GB, read 0.42 -> 0.42 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 1478 -> 656 MB.

@@ -72,12 +72,14 @@ def state_timeline(instants: DataFrame, entity: str, time: str, state_cols: Sequ
     state column becomes the last non-NULL raw value at or before the row
     (``initial`` if none); the raw values stay as ``raw_<col>``. ``next_time``
     is the entity's next row time (NULL on its last row). With ``neighbours``
-    the carried state of the previous row is added as ``prev_<col>``.
+    the carried state of the previous row is added as ``prev_<col>``, and the time from which the first
+    state column has had its value without a break as ``<col>_since``.
     Expects the ``__block`` column of :func:`pivot_changes`.
     """
     order = [F.col(time).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in state_cols]
     out = blocked_ordered(instants, [entity], BLOCK, order, carry=state_cols, lead=[time],
-                          prev_carried=neighbours)
+                          prev_carried=neighbours,
+                          since=(state_cols[0], time, initial) if neighbours else None)
     cols: dict[str, Column] = {f"raw_{c}": F.col(c) for c in state_cols}
     cols.update({c: F.coalesce(F.col(f"{c}__carried"), F.lit(initial)) for c in state_cols})
     cols["next_time"] = F.col(f"{time}__next")
@@ -85,9 +87,10 @@ def state_timeline(instants: DataFrame, entity: str, time: str, state_cols: Sequ
         cols.update({f"prev_{c}": F.when(F.col("__has_prev"),
                                          F.coalesce(F.col(f"{c}__prev"), F.lit(initial)))
                      for c in state_cols})
+        cols[f"{state_cols[0]}_since"] = F.col(f"{state_cols[0]}__since")
     drop = [f"{c}__carried" for c in state_cols] + [f"{time}__next"]
     if neighbours:
-        drop += [f"{c}__prev" for c in state_cols] + ["__has_prev"]
+        drop += [f"{c}__prev" for c in state_cols] + ["__has_prev", f"{state_cols[0]}__since"]
     # Raw values are read before being overwritten by the carried ones.
     staged = out.withColumns({f"raw_{c}": F.col(c) for c in state_cols})
     return staged.withColumns({k: v for k, v in cols.items() if not k.startswith("raw_")}

@@ -34,7 +34,7 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Sequence[Column],
                     carry: Sequence[str] = (), lead: Sequence[str] = (),
-                    prev_carried: bool = False) -> DataFrame:
+                    prev_carried: bool = False, since: tuple[str, str, str] | None = None) -> DataFrame:
     """Carry, lead and previous-row values within each key, computed block by block.
 
     ``block`` names a column that is a non-decreasing function of ``order``
@@ -43,6 +43,10 @@ def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Seque
     adds ``x__next``: the value of ``x`` on the next row of the key (NULL on
     the last row). With ``prev_carried`` also adds ``c__prev`` (the carried
     value of the previous row) and ``__has_prev``.
+
+    ``since`` (with ``prev_carried``) is ``(c, time, initial)``, where ``time`` is in ``lead``, comes first
+    in ``order`` and is never NULL. It adds ``c__since``: the time from which ``c`` has carried its present
+    value without a break, ``initial`` being its value before the first one.
     """
     keys = list(keys)
     part = keys + [block]
@@ -58,6 +62,17 @@ def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Seque
     })
     if prev_carried:
         local = local.withColumns({f"{c}__lp": F.lag(f"{c}__lc").over(w_local) for c in carry})
+    runs = ["__first", "__first_at", "__changed_at"] if since else []
+    if since:
+        # The block's first value goes on with the run before it or not; later changes are certain.
+        state, time, initial = since
+        local = local.withColumns({
+            "__first": F.first(state, ignorenulls=True).over(running),
+            "__first_at": F.min(F.when(F.col(state).isNotNull(), F.col(time))).over(running),
+            "__changed_at": F.max(F.when(F.col(f"{state}__lp") != F.col(f"{state}__lc"),
+                                         F.col(time))).over(running)})
+        begun = F.coalesce("__changed_at", F.when(
+            F.col("__first") != F.coalesce(f"{state}__in", F.lit(initial)), F.col("__first_at")))
 
     w_blocks = Window.partitionBy(*keys).orderBy(block)
     before = w_blocks.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +81,11 @@ def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Seque
         *[F.last(f"{c}__lc", ignorenulls=True).over(before).alias(f"{c}__in") for c in carry],
         *[F.lead(f"{x}__bf").over(w_blocks).alias(f"{x}__nb") for x in lead],
         (F.count(F.lit(1)).over(before) > 0).alias("__prev_block"),
+        *([f"{time}__bf", *runs] if since else []),
     )
+    if since:
+        blocks = blocks.withColumn("__since_in", F.coalesce(
+            F.max(begun).over(before), F.min(f"{time}__bf").over(w_blocks))).drop(f"{time}__bf", *runs)
 
     joined = local.join(blocks, on=part, how="inner")
     out = {}
@@ -79,6 +98,8 @@ def blocked_ordered(df: DataFrame, keys: Sequence[str], block: str, order: Seque
         for c in carry:
             out[f"{c}__prev"] = F.coalesce(F.col(f"{c}__lp"), F.col(f"{c}__in"))
         out["__has_prev"] = (F.col(_RN) > 1) | F.col("__prev_block")
+    if since:
+        out[f"{state}__since"] = F.coalesce(begun, "__since_in")
     others = [c for c in df.columns if c not in part]
     return joined.select(*part, *others, *[value.alias(name) for name, value in out.items()])
 

@@ -21,8 +21,7 @@ from etlkit.functions import (STATUS_CODES, concat_label, epoch_to_timestamp, fo
                               recode, utc_date)
 from etlkit.operators.changelog import BLOCK, filter_fields, pivot_changes, state_timeline, \
     time_block
-from etlkit.operators.ordered import (blocked_ordered, blocked_running_sum, number_rows,
-                                      ordered_concat)
+from etlkit.operators.ordered import blocked_running_sum, number_rows, ordered_concat
 from etlkit.session import job_dir, read_table
 
 # Field names of the log that the timeline tracks, and their output columns.
@@ -64,7 +63,7 @@ def build_timeline(log: DataFrame, neighbours: bool = False,
 
     Columns: ticket_id, restime, raw_status, raw_group_name, status, group_name,
     assigned, next_time, status_time, duration_h (and prev_status,
-    prev_group_name with ``neighbours``), plus ``__block``.
+    prev_group_name, status_since with ``neighbours``), plus ``__block``.
     """
     tl = state_timeline(build_pivot(log, block_seconds), "ticket_id", "restime",
                         ["status", "group_name"], initial="", neighbours=neighbours)
@@ -336,13 +335,10 @@ def breaches_of(tl: DataFrame, limits: DataFrame, waiting: bool = False) -> Data
     start plus the limit; a stay that ends earlier has no such row. A ticket's last row covers
     all later times if ``waiting``, else only its own second. ``tl`` comes with neighbours.
     """
-    begins = F.when(~F.col("prev_status").eqNullSafe(F.col("status")), F.col("restime"))
-    order = [F.col(c).asc_nulls_first() for c in timeline_order()]
-    stays = blocked_ordered(tl.withColumn("begin", begins), ["ticket_id"], BLOCK, order, carry=["begin"])
     own = limits.filter("limit_minutes >= 0").select("status", "limit_minutes")
-    over = F.col("begin__carried") + F.col("limit_minutes").cast("bigint") * 60
+    over = F.col("status_since") + F.col("limit_minutes").cast("bigint") * 60
     before_next = F.coalesce(F.col("over_at") < F.col("next_time"), F.lit(waiting))
-    return (stays.join(own, "status").withColumn("over_at", over)
+    return (tl.join(own, "status").withColumn("over_at", over)
             .filter((F.col("restime") <= F.col("over_at")) & before_next))
 
 

@@ -54,7 +54,7 @@ def watch_overdue(spark: SparkSession, landing: str, schema, limits: DataFrame,
         touched = spark.read.schema("ticket_id long").parquet(part("tickets", batch_id))
 
         stays = breaches_of(build_timeline(new.union(earlier), neighbours=True), limits, waiting=True)
-        (stays.select("ticket_id", F.col("begin__carried").alias("since"), "over_at", "status", "group_name",
+        (stays.select("ticket_id", F.col("status_since").alias("since"), "over_at", "status", "group_name",
                       F.floor(F.col("over_at") / PERIOD).alias("period"))
          .repartition("period").write.mode("overwrite").partitionBy("period").parquet(part("due", batch_id)))
 

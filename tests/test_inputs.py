@@ -133,6 +133,19 @@ def test_a_limit_runs_out_on_one_row_of_a_stay(spark):
     assert [(r.ticket_id, r.group_name, r.over_at) for r in out] == [(1, "L2", 3 * hour)]
 
 
+def test_breaches_build_the_timeline_once_for_rows_and_once_for_days(spark):
+    log = spark.createDataFrame([(1, 0, "status", "new"), (1, 9000, "status", "done"), (None, 5, "status", "new"),
+                                 (2, 0, "gname2", None), (2, 60, "status", None), (2, 60, "status", "new"),
+                                 (2, 60, "status", "new"), (2, 200_000, "gname2", "L1")],
+                                "objectid long, restime long, fieldname string, fieldvalue string")
+    limits = spark.createDataFrame([("new", 1), ("", 0)], "status string, limit_minutes int")
+    out = tickets.breaches_of(tickets.build_timeline(log, neighbours=True), limits)
+    assert {(r.ticket_id, r.status, r.status_since, r.over_at, r.group_name) for r in out.collect()} == {
+        (1, "new", 0, 60, ""), (2, "", 0, 0, ""), (2, "new", 60, 120, "")}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_set(") == 4
+
+
 def test_only_files_with_fields_over_lines_are_read_whole(spark, scratch_dir):
     rows = [("1", 'say ""hi""', ""), ("2", None, "a,b")]
     plain, broken = (spark.createDataFrame(own, "id string, a string, b string")

@@ -48,6 +48,26 @@ def test_blocks_are_summed_up_without_grouping_their_rows(spark):
     assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_run_starts_match_a_single_window(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(k, t, rnd.choice([None, None, "", "x", "y"])) for k in range(6) for t in range(0, 200, rnd.choice([1, 3]))]
+    df = spark.createDataFrame(rows, "k long, t long, v string")
+    expected = {}
+    for k in range(6):
+        state, since = None, None
+        for _, t, v in sorted((r for r in rows if r[0] == k), key=lambda r: r[1]):
+            now = v if v is not None else state or ""
+            if now != state:
+                state, since = now, t
+            expected[k, t] = since
+    for width in (1, 7, 1000):
+        staged = df.withColumn("blk", F.floor(F.col("t") / width))
+        got = blocked_ordered(staged, ["k"], "blk", [F.col("t")], carry=["v"], lead=["t"], prev_carried=True,
+                              since=("v", "t", ""))
+        assert {(r.k, r.t): r.v__since for r in got.collect()} == expected
+
+
 def test_ordered_concat_two_levels_keeps_order(spark):
     rows = [(1, i, i // 3, f"e{i}") for i in range(10)] + [(1, 99, 33, None)]
     df = spark.createDataFrame(rows, "k long, o long, b long, v string")
