ticket_overdue_stream: read each batch of landed changes once

Symptom: every batch of landed files was read twice, once for the latest time and once for its changes, and the stored changes were searched twice for their tickets.
Evidence: a log of 0.55 million changes caused 5.39 million rows to be read; the stream itself counted 10 input rows for 5 landed ones.
Fix: the latest time is observed while the changes are stored, and the stored list of tickets is used again to look up their earlier changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2769 -> 2088 s, shuffle 6.20 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.08 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 453 -> 210 MB; at 6 GB of input CPU 11931 -> 9242 s, shuffle 41.03 -> 37.50 GB, spill 6.48 -> 3.13 GB, read 23.05 -> 18.49 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 942 -> 908 MB; with hot keys, at 1 GB of input CPU 3286 -> 2435 s, shuffle 7.34 -> 5.36 GB, spill 0.19 -> 0.12 GB, read 4.55 -> 3.42 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 1225 -> 478 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from etlkit.functions import epoch_to_timestamp
@@ -43,13 +43,15 @@ def watch_overdue(spark: SparkSession, landing: str, schema, limits: DataFrame,
                 else spark.createDataFrame([], full))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.max("restime").alias("now")).write.mode("overwrite").parquet(part("clock", batch_id))
+        # Storing the batch's changes also tells its latest time, so that it is read only once.
+        seen = Observation()
+        new, earlier = add_to_log(batch.observe(seen, F.max("restime").alias("now")), batch_id,
+                                  os.path.join(store, "log"), part("tickets", batch_id))
+        spark.createDataFrame([(seen.get["now"],)], "now long").coalesce(1).write.mode("overwrite").parquet(
+            part("clock", batch_id))
         clock = read("clock", "now long")
         before, now = clock.filter(F.col("batch_id") <= batch_id).agg(
             F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))), F.max("now")).first()
-        new, earlier = add_to_log(batch, batch_id, os.path.join(store, "log"))
-        (new.select(F.col("objectid").alias("ticket_id")).distinct()
-         .write.mode("overwrite").parquet(part("tickets", batch_id)))
         tickets = read("tickets", "ticket_id long")
         touched = spark.read.schema("ticket_id long").parquet(part("tickets", batch_id))
 

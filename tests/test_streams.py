@@ -184,6 +184,24 @@ def test_overdue_log_of_a_batch_is_stored_in_few_files(spark, landing):
     assert len(spark.read.parquet(f"{folder}/store/log").inputFiles()) == 1
 
 
+def test_overdue_reads_each_batch_once_and_takes_empty_ones(spark, landing, monkeypatch):
+    land, files, folder = landing
+    schema = spark.createDataFrame([], LOG).schema
+    limits = spark.createDataFrame([("new", 10)], "status string, limit_minutes int")
+    queries = []
+    monkeypatch.setattr(overdue, "run_available", lambda *job: queries.append(jobs.run_available(*job)))
+
+    def reports():
+        out = overdue.watch_overdue(spark, files, schema, limits, f"{folder}/store", f"{folder}/checkpoint")
+        return sorted((r.ticket_id, r.status, r.group_name) for r in out.collect())
+    land("1", [], LOG)
+    assert reports() == []
+    land("2", [(1, 0, "status", "new"), (1, 0, "status", "new"), (None, 0, "status", "new"), (2, 0, "status", None),
+               (2, 99 * MINUTE, None, "new")], LOG)
+    assert reports() == [(1, "new", "")]
+    assert [sum(p.numInputRows for p in q.recentProgress) for q in queries] == [0, 5]
+
+
 def test_polls_ask_again_but_never_for_stored_answers(spark, landing):
     land, files, folder = landing
     schema = spark.createDataFrame([], "run_id long, city string").schema
